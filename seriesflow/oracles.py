@@ -1,0 +1,10 @@
+"""Reference SQL (DuckDB dialect) for results that SQL can state directly.
+
+Each constant computes the same table as the library job of the same name,
+over the raw tables registered as views under their own names. They serve
+as independent checks of the Spark plans.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
