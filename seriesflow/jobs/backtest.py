@@ -170,12 +170,26 @@ def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     k = len(runs)
     obs = clean_pump_records(ctx.pump())
     first_run = bt._run_index(F.to_date("published_at"), runs)
-    visible = (obs.withColumn("__first", first_run).where(F.col("__first") < k)
-               .groupBy("outlet_id", "date", "__first").agg(F.max("Eu95").alias("Eu95"))
+    partial = (obs.withColumn("__first", first_run).where(F.col("__first") < k)
+               .groupBy("outlet_id", "date", "__first").agg(F.max("Eu95").alias("Eu95")))
+    # Days before the look-back cut-off reach the runs' rows only through the
+    # last observation before it, so only the latest observed day per outlet
+    # and first visible run is kept from that part before spreading to runs.
+    cutoff = PRODUCTION.first_training_date - dt.timedelta(days=PRODUCTION.warm_up)
+    early = (partial.where((F.col("date") <= F.lit(cutoff)) & F.col("Eu95").isNotNull())
+             .groupBy("outlet_id", "__first").agg(F.max("date").alias("date"))
+             .join(partial, ["outlet_id", "__first", "date"]))
+    recent = partial.where(F.col("date") > F.lit(cutoff))
+    visible = (recent.unionByName(early.select(*recent.columns))
                .select("outlet_id", "date", "Eu95",
                        F.explode(F.sequence(F.col("__first"), F.lit(k - 1))).alias("run")))
     rk = ["run", *KEYS]
-    complete = ds.outlet_complete_series(visible, ctx.outlets(), ctx.crude(), ctx.rates(), "Eu95", rk)
+    # Runs are a week apart, so the test end of run r is the first one plus
+    # 7 r days; each run builds only the days its train and test rows use.
+    first_end = PRODUCTION.holdout(runs[0])["test_end"]
+    bounds = ds.dataset_bounds(PRODUCTION, F.date_add(F.lit(first_end), F.col("run") * 7))
+    complete = ds.outlet_complete_series(visible, ctx.outlets(), ctx.crude(), ctx.rates(), "Eu95", rk,
+                                         bounds=bounds)
     path = ctx.path("backtest", "point_in_time_complete")
     store.write_table(complete, path)
     feats = ds.lag_features(spark.read.parquet(path), rk, PRODUCTION)

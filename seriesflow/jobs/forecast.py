@@ -43,18 +43,20 @@ def observations(ctx: JobContext, settings: ForecastSettings = PRODUCTION) -> Da
     return clean_pump_records(ctx.pump(), settings.target_column, settings.target)
 
 
-def complete(ctx: JobContext, settings: ForecastSettings = PRODUCTION) -> DataFrame:
+def complete(ctx: JobContext, settings: ForecastSettings = PRODUCTION, bounds=None) -> DataFrame:
     return ds.outlet_complete_series(observations(ctx, settings), ctx.outlets(), ctx.crude(),
-                                     ctx.rates(), settings.target, KEYS)
+                                     ctx.rates(), settings.target, KEYS, bounds=bounds)
 
 
-def features_table(ctx: JobContext, settings: ForecastSettings = PRODUCTION) -> DataFrame:
-    return ds.lag_features(complete(ctx, settings), KEYS, settings)
+def features_table(ctx: JobContext, settings: ForecastSettings = PRODUCTION, bounds=None) -> DataFrame:
+    return ds.lag_features(complete(ctx, settings, bounds), KEYS, settings)
 
 
 def build_dataset(ctx: JobContext, as_of: dt.date = AS_OF,
                   settings: ForecastSettings = PRODUCTION) -> DataFrame:
-    return ds.split_dataset(features_table(ctx, settings), KEYS, as_of, settings)
+    """The split dataset of one run; only the days its rows depend on are built."""
+    bounds = ds.dataset_bounds(settings, settings.holdout(as_of)["test_end"])
+    return ds.split_dataset(features_table(ctx, settings, bounds), KEYS, as_of, settings)
 
 
 def dataset_path(ctx: JobContext, settings: ForecastSettings, as_of: dt.date) -> str:

@@ -1,10 +1,92 @@
 """Reference SQL (DuckDB dialect) for results that SQL can state directly.
 
 Each constant computes the same table as the library job of the same name,
-over the raw tables registered as views under their own names. They serve
-as independent checks of the Spark plans.
+over the raw tables registered as views under their own names. They are
+independent checks of the Spark plans.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from seriesflow.functions.text import DUTCH_MONTHS, DUTCH_WEEKDAYS
+
+# The Unicode White_Space characters as an RE2 character class.
+_WS = r"[\t\n\x0B\f\r \x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_STRIP = "regexp_replace(@x, '^" + _WS + "+|" + _WS + "+$', '', 'g')"
+_LABEL = ("^[0-9]{4} (" + "|".join(DUTCH_WEEKDAYS) + ") [0-9]{1,2} (" + "|".join(DUTCH_MONTHS) + ")$")
+_MONTH_CASE = "CASE " + " ".join(
+    f"WHEN split_part(l, ' ', 4) = '{m}' THEN {i}" for i, m in enumerate(DUTCH_MONTHS, 1)) + " END"
+
+# Records with their stripped label and the day it names (null if invalid).
+_LABELLED = f"""
+labelled AS (
+  SELECT *, CASE WHEN regexp_matches(l, '{_LABEL}')
+                  AND CAST(split_part(l, ' ', 3) AS INT) BETWEEN 1 AND
+                      day(last_day(make_date(CAST(split_part(l, ' ', 1) AS INT), {_MONTH_CASE}, 1)))
+             THEN make_date(CAST(split_part(l, ' ', 1) AS INT), {_MONTH_CASE},
+                            CAST(split_part(l, ' ', 3) AS INT)) END AS label_day
+  FROM (SELECT *, {_STRIP.replace("@x", "Perioden")} AS l FROM pump_prices)
+)"""
+
+DUPLICATE_RECORD_REPORT = """
+SELECT ID, count(*) AS copies FROM pump_prices GROUP BY ID HAVING count(*) > 1
+"""
+
+ORPHAN_PUMP_RECORDS = """
+SELECT p.outlet_id, count(*) AS records, min(published_at) AS first_published,
+       max(published_at) AS last_published
+FROM pump_prices p ANTI JOIN outlets o ON p.outlet_id = o.outlet_id
+GROUP BY p.outlet_id
+"""
+
+HOLDOUT_DATES = """
+WITH d AS (SELECT DISTINCT CAST(published_at AS DATE) AS as_of FROM pump_prices),
+s AS (SELECT as_of, as_of - CAST(dayofweek(as_of) AS INT) AS sun FROM d)
+SELECT as_of, sun - 27 AS "begin", sun - 28 AS train_end, sun - 20 AS test_start, sun - 7 AS test_end
+FROM s
+"""
+
+PARSE_PERIOD_DATES = f"""
+WITH {_LABELLED}
+SELECT ID, outlet_id, label_day AS date FROM labelled
+"""
+
+QUARANTINE_BAD_PERIOD_LABELS = f"""
+WITH {_LABELLED}
+SELECT ID, outlet_id, Perioden, CASE WHEN Perioden IS NULL THEN 'null' ELSE 'unparseable' END AS reason
+FROM labelled WHERE label_day IS NULL
+"""
+
+DAILY_MAX_RESAMPLE = f"""
+WITH {_LABELLED}
+SELECT outlet_id, label_day AS date, max(CASE WHEN isnan(BenzineEuro95_1) THEN NULL ELSE BenzineEuro95_1 END) AS Eu95
+FROM labelled WHERE label_day IS NOT NULL GROUP BY outlet_id, label_day
+"""
+
+LATE_PUBLICATION_REPORT = f"""
+WITH {_LABELLED}
+SELECT outlet_id, CAST(date_trunc('month', label_day) AS DATE) AS month, count(*) AS records,
+       count(*) FILTER (WHERE CAST(published_at AS DATE) - label_day > 7) AS late,
+       CAST(max(CAST(published_at AS DATE) - label_day) AS INT) AS max_delay
+FROM labelled WHERE label_day IS NOT NULL GROUP BY ALL
+"""
+
+REVISION_REPORT = f"""
+WITH {_LABELLED},
+obs AS (SELECT outlet_id, label_day AS date, published_at,
+               CASE WHEN isnan(BenzineEuro95_1) THEN NULL ELSE BenzineEuro95_1 END AS v
+        FROM labelled WHERE label_day IS NOT NULL)
+SELECT outlet_id, date, count(*) AS records, count(DISTINCT v) AS "values", min(v) AS low,
+       max(v) AS high, arg_max(v, (published_at, v)) FILTER (WHERE v IS NOT NULL) AS latest
+FROM obs GROUP BY outlet_id, date HAVING count(DISTINCT v) >= 2
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "duplicate_record_report": DUPLICATE_RECORD_REPORT,
+    "orphan_pump_records": ORPHAN_PUMP_RECORDS,
+    "holdout_dates": HOLDOUT_DATES,
+    "parse_period_dates": PARSE_PERIOD_DATES,
+    "quarantine_bad_period_labels": QUARANTINE_BAD_PERIOD_LABELS,
+    "daily_max_resample": DAILY_MAX_RESAMPLE,
+    "late_publication_report": LATE_PUBLICATION_REPORT,
+    "revision_report": REVISION_REPORT,
+}

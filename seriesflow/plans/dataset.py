@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.functions.numeric import round_half_even, safe_divide
@@ -71,10 +71,37 @@ def target_daily(observations: DataFrame, target: str, keys: Sequence[str] = ("o
     return resample.resample_max(observations, [target], keys)
 
 
+def _target_spans(daily: DataFrame, target: str, keys: Sequence[str], bounds) -> DataFrame:
+    """(keys, start, end) of each series' target, narrowed to ``bounds``.
+
+    ``bounds`` is None or (first_day, last_day, lookback), where the days
+    may be Columns over the key columns (one window per run, say). The
+    span then starts at the last observation on or before
+    ``first_day - lookback`` and ends at the first observation after
+    ``last_day`` (or at ``last_day`` when there is none): days before the
+    start cannot reach a row dated ``first_day`` or later through the
+    smoothing and lag windows, whose reach is ``lookback`` rows, and days
+    after the end cannot change interpolated values up to ``last_day``.
+    """
+    if bounds is None:
+        return resample.series_spans(daily, keys)
+    first_day, last_day, lookback = bounds
+    first_day = first_day if isinstance(first_day, Column) else F.lit(first_day)
+    last_day = last_day if isinstance(last_day, Column) else F.lit(last_day)
+    seen = F.col(target).isNotNull()
+    d = F.col("date")
+    return (daily.groupBy(*keys).agg(
+                F.min("date").alias("start"), F.max("date").alias("end"),
+                F.max(F.when(seen & (d <= F.date_sub(first_day, lookback)), d)).alias("lead_in"),
+                F.min(F.when(seen & (d > last_day), d)).alias("lead_out"))
+            .select(*keys, "start", "end", "lead_in",
+                    F.coalesce("lead_out", last_day).alias("lead_out")))
+
+
 def filled_series(target_daily_df: DataFrame, cov_daily: DataFrame, target: str,
                   keys: Sequence[str], series_pairs: DataFrame | None = None,
                   cov_keys: Sequence[str] = PAIR,
-                  cov_cols: Sequence[str] = COVARIATE_COLUMNS) -> DataFrame:
+                  cov_cols: Sequence[str] = COVARIATE_COLUMNS, bounds=None) -> DataFrame:
     """Daily table per series with every column filled, nothing dropped yet.
 
     A series runs from the first to the last day on which its target or its
@@ -84,9 +111,12 @@ def filled_series(target_daily_df: DataFrame, cov_daily: DataFrame, target: str,
 
     ``series_pairs`` maps each series (keys) to its covariate series
     (cov_keys); when it is None the covariate is keyed like the target.
+    With ``bounds`` (see :func:`_target_spans`) only the days that rows
+    from ``first_day`` to ``last_day`` depend on are built; those rows are
+    exactly as without bounds, the others must not be used.
     """
     keys = list(keys)
-    t_span = resample.series_spans(target_daily_df, keys)
+    t_span = _target_spans(target_daily_df, target, keys, bounds)
     if series_pairs is None:
         cov_keys = keys
         c_span = resample.series_spans(cov_daily, keys).select(
@@ -99,8 +129,12 @@ def filled_series(target_daily_df: DataFrame, cov_daily: DataFrame, target: str,
             *cov_keys, F.col("start").alias("c_start"), F.col("end").alias("c_end"))
         series = series_pairs.select(*keys, *cov_keys).join(t_span, keys).join(c_span, cov_keys)
         link = keys + [k for k in cov_keys if k not in keys]
-    spans = series.select(*link, F.least("start", "c_start").alias("start"),
-                          F.greatest("end", "c_end").alias("end"))
+    start = F.least("start", "c_start")
+    end = F.greatest("end", "c_end")
+    if bounds is not None:
+        start = F.greatest(start, F.coalesce("lead_in", start))
+        end = F.least(end, F.col("lead_out"))
+    spans = series.select(*link, start.alias("start"), end.alias("end"))
     days = resample.calendar(spans, link)
     rows = (days.join(target_daily_df, [*keys, "date"], "left")
                 .join(cov_daily, [*cov_keys, "date"], "left"))
@@ -113,14 +147,15 @@ def filled_series(target_daily_df: DataFrame, cov_daily: DataFrame, target: str,
 def complete_series(target_daily_df: DataFrame, cov_daily: DataFrame, target: str,
                     keys: Sequence[str], series_pairs: DataFrame | None = None,
                     cov_keys: Sequence[str] = PAIR,
-                    cov_cols: Sequence[str] = COVARIATE_COLUMNS) -> DataFrame:
+                    cov_cols: Sequence[str] = COVARIATE_COLUMNS, bounds=None) -> DataFrame:
     """Complete daily table per series: (keys, date, cov_cols..., target).
 
     :func:`filled_series` with the days on which any value is still
     missing dropped; interpolation and carrying forward leave only leading
     days incomplete, so the kept days stay contiguous.
     """
-    filled = filled_series(target_daily_df, cov_daily, target, keys, series_pairs, cov_keys, cov_cols)
+    filled = filled_series(target_daily_df, cov_daily, target, keys, series_pairs, cov_keys, cov_cols,
+                           bounds)
     return resample.drop_incomplete(filled, [*cov_cols, target])
 
 
@@ -140,6 +175,12 @@ def smoothed(complete: DataFrame, keys: Sequence[str], settings: ForecastSetting
                 .select(*keys, "date", *[c + "_smoothed" for c in cols]))
 
 
+def dataset_bounds(settings: ForecastSettings, last_day):
+    """Bounds for :func:`filled_series` that keep every train and test row
+    of a split exact: from the first training date to ``last_day``."""
+    return (settings.first_training_date, last_day, settings.warm_up)
+
+
 def split_dataset(features: DataFrame, keys: Sequence[str], as_of, settings: ForecastSettings = PRODUCTION) -> DataFrame:
     """Label rows 'train' or 'test' for one run date and drop the others.
 
@@ -161,7 +202,7 @@ def outlet_series_pairs(outlets: DataFrame) -> DataFrame:
 
 def outlet_complete_series(observations: DataFrame, outlets: DataFrame, crude: DataFrame,
                            rates: DataFrame, target: str, keys: Sequence[str] = ("outlet_id",),
-                           drop: bool = True) -> DataFrame:
+                           drop: bool = True, bounds=None) -> DataFrame:
     """Complete daily table per outlet (or per outlet and run when ``keys``
     has more columns) from cleaned observations and typed quotes. With
     ``drop=False`` the incomplete leading days are kept."""
@@ -172,4 +213,4 @@ def outlet_complete_series(observations: DataFrame, outlets: DataFrame, crude: D
     if extra:
         pairs = daily.select(*keys).distinct().join(pairs, "outlet_id")
     build = complete_series if drop else filled_series
-    return build(daily, cov, target, keys, pairs)
+    return build(daily, cov, target, keys, pairs, bounds=bounds)

@@ -1,0 +1,43 @@
+"""The Spark jobs against the reference SQL, run in DuckDB on the same files."""
+
+import math
+import os
+
+import duckdb
+import pytest
+
+from seriesflow.jobs import audit, forecast, ingest
+from seriesflow.oracles import ORACLE_SQL
+
+JOBS = {
+    "duplicate_record_report": audit.duplicate_record_report,
+    "orphan_pump_records": ingest.orphan_pump_records,
+    "holdout_dates": forecast.holdout_dates,
+    "parse_period_dates": ingest.parse_period_dates,
+    "quarantine_bad_period_labels": ingest.quarantine_bad_period_labels,
+    "daily_max_resample": forecast.daily_max_resample,
+    "late_publication_report": audit.late_publication_report,
+    "revision_report": audit.revision_report,
+}
+
+
+def normal(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 9)
+    return v
+
+
+def rows_of(records):
+    return sorted((tuple(normal(v) for v in r) for r in records), key=repr)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_job_matches_sql(spark, data_root, name, scale):
+    folder = os.path.join(data_root, scale)
+    con = duckdb.connect()
+    for table in ("pump_prices", "outlets", "crude_quotes", "fx_rates"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+    want = con.execute(ORACLE_SQL[name]).fetchall()
+    got = JOBS[name](spark, folder).collect()
+    assert rows_of(got) == rows_of(want)

@@ -91,3 +91,14 @@ def test_lag_features_match_pandas(spark, data_root, scale):
         assert len(g) == len(w), oid
         np.testing.assert_allclose(g[cols].to_numpy(dtype=float), w[cols].to_numpy(dtype=float),
                                    rtol=1e-9, atol=1e-9)
+
+
+def test_bounded_dataset_equals_full_dataset(spark, data_root):
+    from seriesflow.plans import dataset as ds
+    from seriesflow.plans.settings import PRODUCTION
+    ctx = JobContext(spark, os.path.join(data_root, "sf0.01"))
+    for as_of in (dt.date(2024, 6, 30), dt.date(2023, 9, 23)):
+        full = ds.split_dataset(forecast.features_table(ctx), ["outlet_id"], as_of, PRODUCTION)
+        bounded = forecast.build_dataset(ctx, as_of)
+        assert full.count() == bounded.count()
+        assert full.exceptAll(bounded).count() == 0
