@@ -16,7 +16,7 @@ from seriesflow.operators.regression import coefficients_long, complete_rows
 from seriesflow.plans import backtest as bt
 from seriesflow.plans import dataset as ds
 from seriesflow.plans import training
-from seriesflow.plans.settings import NOTEBOOK, PRODUCTION, ForecastSettings
+from seriesflow.plans.settings import EXPLORATORY, PRODUCTION, ForecastSettings
 from seriesflow.sources import store
 
 KEYS = fj.KEYS
@@ -36,22 +36,22 @@ def _stored_complete(ctx: JobContext, settings: ForecastSettings = PRODUCTION) -
     return ctx.spark.read.parquet(path)
 
 
-def _notebook_train(ctx: JobContext, complete: DataFrame | None = None,
-                    settings: ForecastSettings = NOTEBOOK, as_of: dt.date = AS_OF) -> DataFrame:
+def _exploratory_train(ctx: JobContext, complete: DataFrame | None = None,
+                    settings: ForecastSettings = EXPLORATORY, as_of: dt.date = AS_OF) -> DataFrame:
     complete = complete if complete is not None else fj.complete(ctx, settings)
     feats = ds.lag_features(complete, KEYS, settings)
     return ds.split_dataset(feats, KEYS, as_of, settings).where(F.col("split") == "train")
 
 
-def _cv(ctx: JobContext, settings: ForecastSettings = NOTEBOOK, complete: DataFrame | None = None):
-    train = _notebook_train(ctx, complete, settings)
+def _cv(ctx: JobContext, settings: ForecastSettings = EXPLORATORY, complete: DataFrame | None = None):
+    train = _exploratory_train(ctx, complete, settings)
     return bt.cross_validate(train, KEYS, settings.features, settings.target)
 
 
 def cross_validation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold expanding-window backtest per outlet; stores predictions and scores."""
     ctx = _ctx(spark, data_dir)
-    preds, scores = _cv(ctx, NOTEBOOK, _stored_complete(ctx))
+    preds, scores = _cv(ctx, EXPLORATORY, _stored_complete(ctx))
     store.write_table(preds, ctx.path("backtest", "fold_predictions"))
     store.write_table(scores, ctx.path("backtest", "fold_scores"))
     return spark.read.parquet(ctx.path("backtest", "fold_scores"))
@@ -61,7 +61,7 @@ def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outlet's training days assigned to folds as train or validation."""
     from seriesflow.operators.splits import time_series_folds as folds
     ctx = _ctx(spark, data_dir)
-    rows = complete_rows(_notebook_train(ctx), NOTEBOOK.features, NOTEBOOK.target)
+    rows = complete_rows(_exploratory_train(ctx), EXPLORATORY.features, EXPLORATORY.target)
     return folds(rows, KEYS).select(*KEYS, F.col("fold").cast("int"), "date", "role")
 
 
@@ -83,7 +83,7 @@ def horizon_sweep_backtest(spark: SparkSession, data_dir: str, horizons: tuple[i
     complete = _stored_complete(ctx)
     parts = []
     for h in horizons:
-        settings = NOTEBOOK.with_(predict=h)
+        settings = EXPLORATORY.with_(predict=h)
         _, scores = _cv(ctx, settings, complete)
         parts.append(summarise(scores, KEYS).select(*KEYS, F.lit(h).alias("horizon"), "n_folds", "mean_rmse"))
     out = parts[0]
@@ -92,14 +92,14 @@ def horizon_sweep_backtest(spark: SparkSession, data_dir: str, horizons: tuple[i
     return out
 
 
-def notebook_forecast(ctx: JobContext, complete: DataFrame | None = None) -> DataFrame:
-    """(outlet_id, date, prediction) of the notebook model on its test week."""
-    complete = complete if complete is not None else fj.complete(ctx, NOTEBOOK)
-    feats = ds.lag_features(complete, KEYS, NOTEBOOK)
-    split = ds.split_dataset(feats, KEYS, AS_OF, NOTEBOOK)
+def exploratory_forecast(ctx: JobContext, complete: DataFrame | None = None) -> DataFrame:
+    """(outlet_id, date, prediction) of the 7-day model on its test week."""
+    complete = complete if complete is not None else fj.complete(ctx, EXPLORATORY)
+    feats = ds.lag_features(complete, KEYS, EXPLORATORY)
+    split = ds.split_dataset(feats, KEYS, AS_OF, EXPLORATORY)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    _, preds, _ = training.evaluate(train, test, KEYS, NOTEBOOK)
+    _, preds, _ = training.evaluate(train, test, KEYS, EXPLORATORY)
     return preds.select(*KEYS, "date", "prediction")
 
 
@@ -110,9 +110,9 @@ def forecast_overlay(spark: SparkSession, data_dir: str, start: dt.date = dt.dat
     complete = _stored_complete(ctx)
     obs = clean_pump_records(ctx.pump())
     actual = ds.target_daily(obs, "Eu95").select(*KEYS, "date", F.col("Eu95").alias("actual"))
-    preds, _ = _cv(ctx, NOTEBOOK, complete)
+    preds, _ = _cv(ctx, EXPLORATORY, complete)
     cv = preds.select(*KEYS, "date", F.col("prediction").alias("cv_prediction"))
-    test = notebook_forecast(ctx, complete).select(*KEYS, "date", F.col("prediction").alias("test_prediction"))
+    test = exploratory_forecast(ctx, complete).select(*KEYS, "date", F.col("prediction").alias("test_prediction"))
     oil = (ds.outlet_complete_series(obs, ctx.outlets(), ctx.crude(), ctx.rates(), "Eu95", KEYS, drop=False)
            .select(*KEYS, "date", F.col("Oil").alias("oil")))
     on = [*KEYS, "date"]

@@ -22,7 +22,7 @@ from seriesflow.operators.records import clean_pump_records, quarantine_bad_labe
 from seriesflow.operators.regression import coefficients_long
 from seriesflow.plans import dataset as ds
 from seriesflow.plans import training
-from seriesflow.plans.settings import NOTEBOOK, PRODUCTION, ForecastSettings
+from seriesflow.plans.settings import EXPLORATORY, PRODUCTION, ForecastSettings
 from seriesflow.sources import store
 
 KEYS = ["outlet_id"]
@@ -166,8 +166,8 @@ def feature_set_comparison(spark: SparkSession, data_dir: str, as_of: dt.date =
 def notebook_holdout_rmse(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Holdout RMSE of the 7-day, six-regressor model fitted on all train rows."""
     ctx = _ctx(spark, data_dir)
-    train, test, _ = _train_test(ctx, as_of, NOTEBOOK)
-    _, _, metrics = training.evaluate(train, test, KEYS, NOTEBOOK)
+    train, test, _ = _train_test(ctx, as_of, EXPLORATORY)
+    _, _, metrics = training.evaluate(train, test, KEYS, EXPLORATORY)
     return metrics.select(*KEYS, "n_test", "rmse")
 
 

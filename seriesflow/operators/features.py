@@ -61,10 +61,10 @@ def with_smoothed(df: DataFrame, cols: Sequence[str], rolling: int, keys: Sequen
 
 def with_lag_features(df: DataFrame, cols: Sequence[str], rolling: int = 7, predict: int = 14,
                       short_lag: int = 7, keys: Sequence[str] = (), date: str = "date") -> DataFrame:
-    """Add smoothed, short-lag, long-lag and delta columns for ``cols``.
+    """Add short-lag, long-lag and delta columns for ``cols``.
 
-    The smoothed columns are dropped again; the three roundings that a
-    notebook version of this step computes and discards are not repeated.
+    The smoothed columns are intermediate and dropped again; the features
+    are not rounded.
     """
     smoothed = with_smoothed(df, cols, rolling, keys, date)
     lagged = smoothed.withColumns(lag_feature_columns(cols, rolling, predict, short_lag, keys, date))

@@ -62,7 +62,7 @@ class ForecastSettings:
 PRODUCTION = ForecastSettings()
 
 #: The exploratory set-up: 7-day horizon, six lagged regressors.
-NOTEBOOK = ForecastSettings(predict=7, same_day_covariate=False)
+EXPLORATORY = ForecastSettings(predict=7, same_day_covariate=False)
 
 #: Columns of the converted crude covariate.
 COVARIATE_COLUMNS = ["Oil", "Oil_USD", "EUR_USD"]
