@@ -129,16 +129,17 @@ def fit_ols(df: DataFrame, features: Sequence[str], label: str, keys: Sequence[s
         return first.drop("pinv")
     # Iterative refinement: b1 = b0 + pinv(X'X) X'(y - X b0). The residual
     # is formed row by row from X, which avoids the squared conditioning.
-    joined = rows.join(first.select(*keys, "coef"), list(keys))
+    # The first solution rides along the residual aggregate, so the solve
+    # runs once.
+    joined = rows.join(first, list(keys))
     resid = F.col(label) - dot(features, "coef")
     corr = joined.groupBy(*keys).agg(
+        F.first("n").alias("n"), F.first("rank").alias("rank"),
+        F.first("coef").alias("coef"), F.first("pinv").alias("pinv"),
         *[F.sum(F.col(f) * resid).alias(f"r_{i}") for i, f in enumerate(features)])
     step = F.array(*[
         _row_dot(F.col("pinv"), i, p, [F.col(f"r_{j}") for j in range(p)]) for i in range(p)])
-    refined = first.join(corr, list(keys)).select(
-        *keys, "n", "rank",
-        F.zip_with("coef", step, lambda a, b: a + b).alias("coef"))
-    return refined
+    return corr.select(*keys, "n", "rank", F.zip_with("coef", step, lambda a, b: a + b).alias("coef"))
 
 
 def _row_dot(flat: Column, i: int, p: int, vec: list[Column]) -> Column:
