@@ -72,7 +72,8 @@ def shared_rate_holdout(prices: DataFrame, rates: DataFrame, target: DataFrame,
                  .withColumn("Oil", round_half_even(safe_divide("Oil_USD", "EUR_USD"), 2)))
     cov = ds.covariate_daily(converted, keys)
     daily = ds.target_daily(target, settings.target, keys)
-    complete = ds.complete_series(daily, cov, settings.target, keys)
+    bounds = ds.dataset_bounds(settings, settings.holdout(as_of)["test_end"])
+    complete = ds.complete_series(daily, cov, settings.target, keys, bounds=bounds)
     split = ds.split_dataset(ds.lag_features(complete, keys, settings), keys, as_of, settings)
     _, _, metrics = evaluate(split.where(F.col("split") == "train"),
                              split.where(F.col("split") == "test"), keys, settings)
