@@ -80,7 +80,27 @@ SELECT outlet_id, date, count(*) AS records, count(DISTINCT v) AS "values", min(
 FROM obs GROUP BY outlet_id, date HAVING count(DISTINCT v) >= 2
 """
 
+# Quote dates: MM/dd/yyyy or yyyy-MM-dd after stripping, naming a real day.
+_QUOTE_DAY = ("CAST(CASE WHEN regexp_matches(t, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$') THEN try_strptime(t, '%m/%d/%Y')"
+              " WHEN regexp_matches(t, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN try_strptime(t, '%Y-%m-%d')"
+              " END AS DATE)")
+
+READ_EXCHANGE_RATES = f"""
+SELECT currency, d AS date, CASE WHEN isnan(Price) THEN NULL ELSE Price END AS rate
+FROM (SELECT *, {_QUOTE_DAY} AS d FROM (SELECT *, {_STRIP.replace("@x", "Date")} AS t FROM fx_rates))
+WHERE d IS NOT NULL
+"""
+
+READ_CRUDE_QUOTES = f"""
+SELECT grade, d AS date, CASE WHEN isnan(Price) THEN NULL ELSE Price END AS price,
+       Open AS open, High AS high, Low AS low
+FROM (SELECT *, {_QUOTE_DAY} AS d FROM (SELECT *, {_STRIP.replace("@x", "Date")} AS t FROM crude_quotes))
+WHERE d IS NOT NULL
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "read_exchange_rates": READ_EXCHANGE_RATES,
+    "read_crude_quotes": READ_CRUDE_QUOTES,
     "duplicate_record_report": DUPLICATE_RECORD_REPORT,
     "orphan_pump_records": ORPHAN_PUMP_RECORDS,
     "holdout_dates": HOLDOUT_DATES,
