@@ -7,7 +7,6 @@ is there, so that edited and paraphrased copies are found as well.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -16,15 +15,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.llm.common import text_or_empty
+from seriesflow.llm.common import row_blocks, text_bytes, text_or_empty
 
-WORD = re.compile(r"[^\W_]+")
 SEED = 3  # words
 MATCH, MISMATCH, GAP = 2, -1, -1
-
-
-def words(text: str) -> list[str]:
-    return WORD.findall(text.lower())
+BLOCK_BYTES = 1 << 20
+#: Bytes of a lower-case text that belong to words: letters, digits and parts
+#: of characters beyond ASCII.
+_IN_WORD = np.array([97 <= c <= 122 or 48 <= c <= 57 or c > 127 for c in range(256)])
+_MIX = np.random.default_rng(11).integers(1 << 62, size=(65, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_NEXT = [np.uint64(int(x) * 2 + 1) for x in np.random.default_rng(12).integers(1 << 62, size=SEED)]
+
+
+def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, row) of each word in texts that lie back to back. Bytes from the
+    64th of a word on are mixed alike at every place."""
+    inside = _IN_WORD[data]
+    new = inside.copy()
+    new[1:] &= ~inside[:-1]
+    heads = ends[:-1][np.diff(ends) > 0]
+    new[heads] = inside[heads]
+    letters = np.flatnonzero(inside)
+    starts = np.flatnonzero(new)
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    first = np.flatnonzero(new[letters])
+    place = np.minimum(np.arange(len(letters)) - np.repeat(first, np.diff(np.append(first, len(letters)))), 64)
+    hashes = np.add.reduceat(_MIX[place, data[letters]], first)
+    return hashes ^ (hashes >> np.uint64(31)), np.searchsorted(ends, starts, "right") - 1
+
+
+def seeds_of(hashes: np.ndarray) -> np.ndarray:
+    """One number for each ``SEED`` words in a row."""
+    count = max(len(hashes) - SEED + 1, 0)
+    value = np.zeros(count, np.uint64)
+    for k, factor in enumerate(_NEXT):
+        value += hashes[k:k + count] * factor
+    return value * _NEXT[0]
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
@@ -43,47 +70,40 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
 
 
 class ItemIndex:
-    """Word sequences of benchmark items, by number."""
+    """The words of benchmark items, and where each of their seeds stands."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         self.ids = [i for i, _ in items]
-        texts = [words(t) for _, t in items]
-        self.numbers = {w: k + 1 for k, w in enumerate(sorted({w for t in texts for w in t}))}
-        self.items = [np.array([self.numbers[w] for w in t], np.int64) for t in texts]
+        self.items = [word_hashes(*text_bytes(pa.array([text])))[0] for _, text in items]
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for k, item in enumerate(self.items):
-            for at, seed in enumerate(self.seeds(item).tolist()):
+            for at, seed in enumerate(seeds_of(item).tolist()):
                 self.places[seed].append((k, at))
-        self.keys = np.array(sorted(self.places), np.int64)
-
-    def seeds(self, text: np.ndarray) -> np.ndarray:
-        """One number for each sequence of ``SEED`` words; a shorter item is a
-        sequence by itself. Words of no item have number 0."""
-        base, count = len(self.numbers) + 1, max(len(text) - SEED + 1, 0)
-        value = np.zeros(count, np.int64)
-        for k in range(SEED):
-            part = text[k:k + count]
-            value = np.where((value < 0) | (part == 0), -1, value * base + part)
-        return value
-
-    def read(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A document's words, and the places and values of the seeds in it."""
-        found = words(text)
-        text = np.fromiter((self.numbers.get(w, 0) for w in found), np.int64, len(found))
-        seeds = self.seeds(text)
-        places = np.flatnonzero(seeds >= 0)
-        places = places[np.isin(seeds[places], self.keys)]
-        return text, places, seeds[places]
-
-
-def _matches(index: ItemIndex, text: str, rare: frozenset[int], min_seeds: float, threshold: float) -> Iterator[tuple[int, float, int, int]]:
+        self.keys = np.array(sorted(self.places), np.uint64)
+        self.maybe = np.zeros(1 << 22, bool)  # a first look at the leading bits
+        self.maybe[self.keys >> np.uint64(42)] = True
+
+    def find(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """(first row, words, row of each word, places and keys of the seeds
+        found) in blocks of whole texts."""
+        data, offsets = text_bytes(column)
+        for first, last in row_blocks(offsets, BLOCK_BYTES):
+            hashes, rows = word_hashes(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
+            seeds = seeds_of(hashes)
+            places = np.flatnonzero(self.maybe[seeds >> np.uint64(42)])
+            places = places[rows[places] == rows[places + SEED - 1]] if len(places) else places
+            keys = np.searchsorted(self.keys, seeds[places])
+            real = self.keys[np.minimum(keys, len(self.keys) - 1)] == seeds[places] if len(places) else np.zeros(0, bool)
+            yield first, hashes, rows, places[real], keys[real]
+
+
+def _matches(index: ItemIndex, text: np.ndarray, places: list[int], keys: list[int], min_seeds: float,
+             threshold: float) -> Iterator[tuple[int, float, int, int]]:
     """(item, score, first word, end) of each item found in a document."""
-    numbers, places, seeds = index.read(text)
     starts = defaultdict(list)  # where an item would begin, by each seed
-    for place, seed in zip(places.tolist(), seeds.tolist()):
-        if seed in rare:
-            for item, at in index.places[seed]:
-                starts[item].append(place - at)
+    for place, key in zip(places, keys):
+        for item, at in index.places[int(index.keys[key])]:
+            starts[item].append(place - at)
     for item, begins in starts.items():
         length = len(index.items[item])
         reach, need = length // 4 + 2, max(1, int(min_seeds * (length - SEED + 1)))
@@ -93,7 +113,7 @@ def _matches(index: ItemIndex, text: str, rare: frozenset[int], min_seeds: float
             close = int(np.searchsorted(begins, begins[at] + reach, "right"))
             if close - at >= need:
                 low = max(int(begins[at]) - reach, 0)
-                score, end = align(index.items[item], numbers[low:int(begins[close - 1]) + length + reach])
+                score, end = align(index.items[item], text[low:int(begins[close - 1]) + length + reach])
                 best = max(best, (score, low + end))
                 at = close
             else:
@@ -116,8 +136,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, mi
     three words are never found.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
-    items = benchmark.select(F.col(item_col).cast("long").alias("item"), text_or_empty("text").alias("text")).where("item is not null")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.lower(text_or_empty(text_col)).alias("text"))
+    items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.lower(text_or_empty("text")).alias("text")).where("item is not null")
     blocks = max(1, -(-items.count() // items_per_pass))
     names = [id_col, item_col, "score", "first_word", "end_word"]
     schema = f"`{id_col}` long, `{item_col}` long, score double, first_word long, end_word long"
@@ -130,25 +150,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, mi
             index = shared.value
             total = np.zeros(len(index.keys), np.int64)
             for batch in batches:
-                for text in batch.column(1):
-                    seeds = index.read(text.as_py())[2]
-                    if len(seeds):
-                        total[np.searchsorted(index.keys, np.unique(seeds))] += 1
+                for _, _, rows, places, keys in index.find(batch.column(1)):
+                    once = np.unique(rows[places] * len(index.keys) + keys)  # a document counts once
+                    total += np.bincount(once % max(len(index.keys), 1), minlength=len(index.keys))
             held = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(index.keys[held]), pa.array(total[held])], ["seed", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["seed", "n"])
 
         counts = dict(texts.mapInArrow(count, "seed long, n long").groupBy("seed").sum("n").collect())
-        rare = set()
+        rare = np.zeros(len(shared.value.keys), bool)
         for item in shared.value.items:
-            seeds = shared.value.seeds(item).tolist()
-            usual = np.median([counts.get(s, 0) for s in seeds]) if seeds else 0
-            rare.update(s for s in seeds if counts.get(s, 0) <= common * max(usual, 1))
+            keys = np.searchsorted(shared.value.keys, seeds_of(item))
+            held = np.array([counts.get(k, 0) for k in keys.tolist()])
+            rare[keys[held <= common * max(np.median(held) if len(held) else 0, 1)]] = True
 
-        def match(batches: Iterator[pa.RecordBatch], shared=shared, rare=frozenset(rare)) -> Iterator[pa.RecordBatch]:
+        def match(batches: Iterator[pa.RecordBatch], shared=shared, rare=rare) -> Iterator[pa.RecordBatch]:
             index = shared.value
             for batch in batches:
-                rows = [(doc, index.ids[item], *rest) for doc, text in zip(batch.column(0).to_pylist(), batch.column(1))
-                        for item, *rest in _matches(index, text.as_py(), rare, min_seeds, threshold)]
+                rows, ids = [], batch.column(0).to_pylist()
+                for first, words, row, places, keys in index.find(batch.column(1)):
+                    places, keys = places[rare[keys]], keys[rare[keys]]
+                    docs, starts = np.unique(row[places], return_index=True)
+                    begins, ends = np.searchsorted(row, docs), np.searchsorted(row, docs, "right")
+                    for doc, i, j, a, b in zip(docs.tolist(), starts.tolist(), [*starts[1:].tolist(), len(places)], begins.tolist(), ends.tolist()):
+                        found = _matches(index, words[a:b], (places[i:j] - a).tolist(), keys[i:j].tolist(), min_seeds, threshold)
+                        rows += [(ids[first + doc], index.ids[item], *rest) for item, *rest in found]
                 kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 5, kinds)], names)
