@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,7 +29,9 @@ from seriesflow.llm.common import rank_in_groups, text_or_empty
 #: How byte-level vocabularies of this kind cut a text before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words kept with their tokens; the store is emptied when it is full.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
+#: Marks that a word's letters and digits never merge with.
+MARKS = ".,;:!?#*$%&|<>()-"
 
 
 def _byte_letters() -> dict[str, int]:
@@ -51,8 +54,8 @@ def _encoding(vocabulary: str) -> tiktoken.Encoding:
 
 
 class TokenBytes(dict):
-    """Maps a word, cut at single spaces, to its token ids as little-endian
-    32-bit integers. Words repeat, so most need no tokenizer."""
+    """Maps a word, cut at single spaces, to its token ids as 32-bit
+    integers. Words repeat, so most need no tokenizer."""
 
     def __init__(self, vocabulary: str) -> None:
         super().__init__()
@@ -60,10 +63,15 @@ class TokenBytes(dict):
         self.special = self.encoding.special_tokens_set
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special=self.special), "<u4").tobytes()
+        return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        value = self[word] = self.ids(" " + word)
+        stem = word.rstrip(MARKS)
+        if stem != word and stem and stem[-1].isalpha():
+            value = self[stem] + self.ids(word[len(stem):])
+        else:
+            value = self.ids(" " + word)
+        self[word] = value
         return value
 
     def encode(self, text: str) -> bytes:
@@ -73,7 +81,9 @@ class TokenBytes(dict):
         if len(self) > CACHED_WORDS:
             self.clear()
         words = text.split(" ")
-        if not all(words) or any(token in text for token in self.special) or any(w[0].isspace() for w in words):
+        if any(token in text for token in self.special):
+            return array("I", self.encoding.encode(text, allowed_special=self.special)).tobytes()
+        if not all(words) or any(w[0].isspace() for w in words):
             return self.ids(text)
         return self.ids(words[0]) + b"".join(map(self.__getitem__, words[1:]))
 
