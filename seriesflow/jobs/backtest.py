@@ -115,6 +115,10 @@ def forecast_overlay(spark: SparkSession, data_dir: str, start: dt.date = dt.dat
     test = exploratory_forecast(ctx, complete).select(*KEYS, "date", F.col("prediction").alias("test_prediction"))
     oil = (ds.outlet_complete_series(obs, ctx.outlets(), ctx.crude(), ctx.rates(), "Eu95", KEYS, drop=False)
            .select(*KEYS, "date", F.col("Oil").alias("oil")))
+    # Outlets without a record have a crude series all the same.
+    untracked = ds.outlet_series_pairs(ctx.outlets()).join(actual.select(*KEYS).distinct(), KEYS, "left_anti")
+    crude = ds.covariate_daily(ds.convert_quotes(ctx.crude(), ctx.rates(), ds.covariate_pairs(ctx.outlets())))
+    oil = oil.union(untracked.join(crude, ds.PAIR).select(*KEYS, "date", F.col("Oil").alias("oil")))
     on = [*KEYS, "date"]
     in_range = F.col("date").between(F.lit(start), F.lit(end))
     joined = (actual.where(in_range).join(cv.where(in_range), on, "full")

@@ -28,6 +28,7 @@ class JobContext:
     data_dir: str
     out_dir: str | None = None
     fmt: str = "parquet"
+    records: DataFrame | None = None  # read instead of the raw pump prices
     _cache: dict = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
@@ -45,7 +46,7 @@ class JobContext:
 
     # Raw inputs, read with declared schemas.
     def pump(self) -> DataFrame:
-        return self.raw.pump(self.spark)
+        return self.records if self.records is not None else self.raw.pump(self.spark)
 
     def outlets(self) -> DataFrame:
         return self.raw.outlet_catalogue(self.spark)

@@ -65,16 +65,17 @@ def dataset_path(ctx: JobContext, settings: ForecastSettings, as_of: dt.date) ->
 
 def store_dataset(ctx: JobContext, as_of: dt.date = AS_OF,
                   settings: ForecastSettings = PRODUCTION) -> str:
-    """Quarantine bad labels, build the split dataset and replace the stored one."""
+    """Quarantine bad labels, build the split dataset and store it in a folder
+    of its own, so that frames over earlier datasets stay readable."""
     store.write_table(quarantine_bad_labels(ctx.pump()), ctx.path("quarantine", "period_labels"))
-    path = dataset_path(ctx, settings, as_of)
+    path = f"{dataset_path(ctx, settings, as_of)}/{uuid.uuid4().hex}"
     store.write_splits(build_dataset(ctx, as_of, settings), path)
     return path
 
 
 def _label(path: str) -> str:
     """Dataset label for reports: the dataset folder name, without the run folder."""
-    return "datasets/" + path.rstrip("/").rsplit("/", 1)[-1]
+    return "datasets/" + path.rstrip("/").rsplit("/", 2)[-2]
 
 
 def _dataset_columns(settings: ForecastSettings) -> list[str]:
@@ -182,7 +183,7 @@ def _evaluate_and_record(ctx: JobContext, as_of: dt.date, run_id: str, experimen
     # The run's scores are stored once, then the metric log and the report
     # are derived from the stored copy instead of refitting.
     store.replace_partitions(metrics.withColumn("run_id", F.lit(run_id)), ctx.path("scores"), ["run_id"])
-    scores = spark.read.parquet(ctx.path("scores")).where(F.col("run_id") == run_id).drop("run_id")
+    scores = store.read_run(spark, ctx.path("scores"), run_id).drop("run_id")
     store.log_metrics(scores, ctx.path("metrics"), experiment, run_id, KEYS)
     report = build_report(scores, KEYS, experiment, model_name, data_label or _label(path), run_time)
     store.replace_partitions(report.withColumn("run_id", F.lit(run_id)), ctx.path("reports"), ["run_id"])
@@ -196,7 +197,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, as_of: dt.date = AS_O
     ctx = _ctx(spark, data_dir)
     run_id = run_id or f"train-{uuid.uuid4().hex[:12]}"
     _evaluate_and_record(ctx, as_of, run_id, experiment, model_name, run_time)
-    return (spark.read.parquet(ctx.path("scores")).where(F.col("run_id") == run_id)
+    return (store.read_run(spark, ctx.path("scores"), run_id)
             .select(*KEYS, "n_train", "n_test", "mae", "mse", "r2"))
 
 
@@ -208,7 +209,7 @@ def log_run_metrics(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
     train, test, _ = _train_test(ctx, as_of, PRODUCTION)
     _, _, metrics = training.evaluate(train, test, KEYS, PRODUCTION)
     store.log_metrics(metrics, ctx.path("metrics"), experiment, run_id, KEYS)
-    return store.read_metrics(spark, ctx.path("metrics"), run_id).select(
+    return store.read_run(spark, ctx.path("metrics"), run_id).select(
         "experiment", "run_id", *KEYS, "metric", "value")
 
 
@@ -233,7 +234,6 @@ def score_with_registered_model(spark: SparkSession, data_dir: str, as_of: dt.da
     """
     ctx = _ctx(spark, data_dir)
     models_path = ctx.path("models")
-    _, test, _ = _train_test(ctx, as_of, PRODUCTION)
     if version is None:
         versions = store.model_versions(spark, models_path, name)
         if not versions:
@@ -241,6 +241,7 @@ def score_with_registered_model(spark: SparkSession, data_dir: str, as_of: dt.da
             versions = store.model_versions(spark, models_path, name)
         version = versions[-1]
     stored = store.read_model(spark, models_path, name, version)
+    _, test, _ = _train_test(ctx, as_of, PRODUCTION)
     feats = PRODUCTION.features
     # Coefficients are matched to features by name, whatever their order.
     by_name = stored.groupBy(*KEYS).agg(
@@ -259,7 +260,7 @@ def score_report(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
     _, _, metrics = training.evaluate(train, test, KEYS, PRODUCTION)
     report = build_report(metrics, KEYS, experiment, model_name, data_label or _label(path), run_time)
     store.replace_partitions(report.withColumn("run_id", F.lit(run_id)), ctx.path("reports"), ["run_id"])
-    return (spark.read.parquet(ctx.path("reports")).where(F.col("run_id") == run_id)
+    return (store.read_run(spark, ctx.path("reports"), run_id)
             .select("experiment", "model", "data", *KEYS, "mae", "mse", "r2", "run_time_text"))
 
 
@@ -276,9 +277,9 @@ def weekly_forecast_refresh(spark: SparkSession, data_dir: str, as_of: dt.date =
     from seriesflow.jobs.ingest import snapshot_records
     ctx = _ctx(spark, data_dir)
     run_id = run_id or f"weekly-{as_of.isoformat()}"
-    snapshot_records(ctx, cache=cache)
+    ctx.records = snapshot_records(ctx, cache=cache)
     _evaluate_and_record(ctx, as_of, run_id, experiment, model_name, run_time, data_label)
-    return (spark.read.parquet(ctx.path("reports")).where(F.col("run_id") == run_id)
+    return (store.read_run(spark, ctx.path("reports"), run_id)
             .select("experiment", "model", "data", *KEYS, "mae", "mse", "r2", "run_time_text"))
 
 

@@ -13,16 +13,12 @@ def _ctx(spark: SparkSession, data_dir: str) -> JobContext:
     return JobContext(spark, data_dir)
 
 
-PATTERN = "pump_prices*.parquet"
-
-
 def stream_daily_max_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the records into the daily-maximum table, resuming from its checkpoint."""
     ctx = _ctx(spark, data_dir)
     base = ctx.path("streams", "daily_max")
     table = f"{base}/table"
-    obs.stream_daily_max(spark, ctx.data_dir, table, f"{base}/quarantine", f"{base}/checkpoints",
-                         pattern=PATTERN)
+    obs.stream_daily_max(spark, ctx.raw.pump_prices, table, f"{base}/quarantine", f"{base}/checkpoints")
     return store.read_versioned(spark, table, obs.DAILY_MAX_SCHEMA)
 
 
@@ -31,8 +27,8 @@ def stream_latest_revision_upsert(spark: SparkSession, data_dir: str) -> DataFra
     ctx = _ctx(spark, data_dir)
     base = ctx.path("streams", "latest_revision")
     table = f"{base}/table"
-    obs.stream_latest_revision(spark, ctx.data_dir, table, f"{base}/quarantine",
-                               f"{base}/checkpoints", pattern=PATTERN)
+    obs.stream_latest_revision(spark, ctx.raw.pump_prices, table, f"{base}/quarantine",
+                               f"{base}/checkpoints")
     return store.read_versioned(spark, table, obs.LATEST_SCHEMA)
 
 

@@ -132,7 +132,8 @@ def filled_series(target_daily_df: DataFrame, cov_daily: DataFrame, target: str,
     start = F.least("start", "c_start")
     end = F.greatest("end", "c_end")
     if bounds is not None:
-        start = F.greatest(start, F.coalesce("lead_in", start))
+        # Quotes may end before the look-back; their last day is then carried on.
+        start = F.least(F.greatest(start, F.coalesce("lead_in", start)), "c_end")
         end = F.least(end, F.col("lead_out"))
     spans = series.select(*link, start.alias("start"), end.alias("end"))
     days = resample.calendar(spans, link)

@@ -26,7 +26,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
+        # Columns go by their name in the header, in any order.
+        text = spark.read.option("header", True).csv(path)
+        return text.select(*(
+            (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in text.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in schema))
     if fmt == "json":
         return reader.json(path)
     raise ValueError(f"unsupported format {fmt!r}")

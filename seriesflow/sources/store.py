@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:
@@ -53,6 +54,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (``_SUCCESS`` exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
@@ -66,12 +72,18 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def _create_exclusive(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small file only if it does not exist; False if it did."""
+    """Create a small file only if it does not exist; False if it did.
+
+    The store must refuse to create a file that exists, as HDFS and local
+    disks do. Other errors, such as a full or read-only store, are raised.
+    """
     fs, hpath = _fs_and_path(spark, path)
     try:
         out = fs.create(hpath, False)
     except Exception:
-        return False
+        if fs.exists(hpath):
+            return False
+        raise
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -161,8 +173,11 @@ def log_metrics(metrics: DataFrame, path: str, experiment: str, run_id: str,
     return long
 
 
-def read_metrics(spark: SparkSession, path: str, run_id: str) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("run_id") == run_id)
+def read_run(spark: SparkSession, path: str, run_id: str) -> DataFrame:
+    """One run's rows of a table partitioned by run_id, which stays text
+    even where every id looks like a number."""
+    fields = [StructField(f.name, StringType()) if f.name == "run_id" else f for f in spark.read.parquet(path).schema]
+    return spark.read.schema(StructType(fields)).parquet(path).where(F.col("run_id") == run_id)
 
 
 # --- model registry -----------------------------------------------------
@@ -269,4 +284,5 @@ def commit_version(spark: SparkSession, df: DataFrame, path: str, version: int)
     if path_exists(spark, f"{base}/_commits/{version}"):
         return
     df.write.mode("overwrite").parquet(f"{base}/version={version}")
-    _create_exclusive(spark, f"{base}/_commits/{version}", str(version))
+    if not _create_exclusive(spark, f"{base}/_commits/{version}", str(version)):
+        raise RuntimeError(f"version {version} of {base} was committed by another writer")

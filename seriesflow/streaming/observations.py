@@ -49,7 +49,9 @@ LATEST_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
 def read_record_stream(spark: SparkSession, folder: str, pattern: str = "*",
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Record files landing in ``folder`` (names matching ``pattern``) as a
-    stream, with the declared schema."""
+    stream, with the declared schema. ``folder`` may also be a single file."""
+    if not store.is_folder(spark, folder):  # file streams watch folders only
+        folder, _, pattern = folder.rpartition("/")
     reader = spark.readStream.schema(schemas.PUMP_PRICES).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -109,10 +111,12 @@ def _quarantine_query(records: DataFrame, sink: str, checkpoint: str):
 
 
 def _run(queries) -> None:
-    for q in queries:
-        q.processAllAvailable()
-    for q in queries:
-        q.stop()
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
 
 
 def stream_daily_max(spark: SparkSession, source: str, table: str, quarantine: str,
@@ -163,14 +167,17 @@ def upsert_records(spark: SparkSession, records: DataFrame, table: str, quaranti
     """Merge a batch of landed records into the observations table.
 
     Same rules as :func:`stream_latest_revision`; idempotent when rerun on
-    the same input. Invalid labels are appended to ``quarantine``.
+    the same input. Invalid labels are appended to
+    ``quarantine`` once; those of earlier batches stay.
     """
     tagged = labelled(records)
     bad = (tagged.where(F.col("date").isNull())
            .select("ID", "outlet_id", "Perioden",
                    F.when(F.col("Perioden").isNull(), F.lit("null"))
                     .otherwise(F.lit("unparseable")).alias("reason")))
-    bad.distinct().write.mode("overwrite").parquet(quarantine)
+    if store.is_complete(spark, quarantine):
+        bad = bad.subtract(spark.read.parquet(quarantine))
+    bad.distinct().write.mode("append").parquet(quarantine)
     good = (tagged.where(F.col("date").isNotNull())
             .withColumn("Eu95", nan_to_null("BenzineEuro95_1")))
     upsert_into(spark, table, LATEST_SCHEMA, merge_latest, latest_per_key(good))
