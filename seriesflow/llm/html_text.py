@@ -105,8 +105,8 @@ def host(url: str) -> F.Column:
 def template_subtrees(pages: DataFrame, share: float, min_pages: int) -> DataFrame:
     """(host, hashes): the subtrees that recur on many pages of a host.
 
-    Pages count once for each different longest block, so that copies of one
-    article don't make a template of it.
+    Pages with the same text count once, so that copies of one article don't
+    make a template of it.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,7 +114,7 @@ def template_subtrees(pages: DataFrame, share: float, min_pages: int) -> DataFra
             for site, page in zip(batch.column(0).to_pylist(), batch.column(1)):
                 blocks, subtrees = page_blocks(page.as_py())
                 if any(blocks):
-                    body = xxhash.xxh3_64_intdigest(max(blocks, key=len)) - (1 << 63)
+                    body = xxhash.xxh3_64_intdigest("\n".join(blocks)) - (1 << 63)
                     rows += [(site, body, tree) for tree in {0, *(t for t, _, _ in subtrees)}]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 3, (pa.string(), pa.int64(), pa.int64()))],
