@@ -175,12 +175,12 @@ def test_bounds_follow_the_source(spark):
 def test_page_text(spark):
     template = "<p>All rights belong to the site that made this page.</p>"
     pages = [(k, "https://Site.example/a", f"""<html><head><title>t</title></head><body><nav><a>menu</a></nav><main><h1>Title {k}</h1>
-        <p class="x > y">Fish &amp; <b>chips</b>\n {k}<p>Second&nbsp;part<br>here{template}<div class="comments">reader</div></main>
+        <p class="x > y">Fish &amp; <b>chips</b>\n {k}<p>Second&nbsp;part<br>of {k}{template}<div class="comments">reader</div></main>
         <footer>foot</footer><script>if (a < b) "</p>"</script><!-- <p>no</p> --></body>""") for k in range(8)]
     pages += [(90, None, None), (91, "", ""), (92, "x", "plain < text"), (93, "u", '<p title="open>never')]
     got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     for k in range(8):
-        assert got[k] == f"Title {k}\nFish & chips {k}\nSecond part here"
+        assert got[k] == f"Title {k}\nFish & chips {k}\nSecond part of {k}"
     assert (got[90], got[91], got[92]) == ("", "", "plain < text")
 
 
