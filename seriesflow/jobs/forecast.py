@@ -270,8 +270,8 @@ def weekly_forecast_refresh(spark: SparkSession, data_dir: str, as_of: dt.date =
                             data_label: str | None = None, cache: bool = True) -> DataFrame:
     """One weekly run, safe to rerun with the same run_id.
 
-    Reuses the statistics snapshot when caching is on, replaces the split
-    dataset, registers the model version (kept on rerun), replaces the
+    Builds the split dataset from the statistics snapshot, which is reused
+    when caching is on, registers the model version (kept on rerun), replaces the
     run's metric and report partitions, and returns the report rows.
     """
     from seriesflow.jobs.ingest import snapshot_records
