@@ -77,6 +77,18 @@ def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise(scores, KEYS)
 
 
+def backtest_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest errors per region and brand of the outlet catalogue. Every
+    fold of every outlet weighs the same; pairs without a score keep a row."""
+    per_outlet = cross_validation_backtest(spark, data_dir).groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("folds"), F.sum("rmse").alias("total"), F.max("rmse").alias("worst"))
+    rmse = {"mean_rmse": F.sum("total") / F.sum("folds"), "worst_rmse": F.max("worst")}
+    return (_ctx(spark, data_dir).outlets().select(*KEYS, "region", "brand").join(per_outlet, KEYS, "left")
+            .groupBy("region", "brand")
+            .agg(F.count(F.lit(1)).alias("outlets"), F.count("folds").alias("scored"),
+                 *[F.when(value < fj.NOISE, F.lit(0.0)).otherwise(value).alias(name) for name, value in rmse.items()]))
+
+
 def horizon_sweep_backtest(spark: SparkSession, data_dir: str, horizons: tuple[int, ...] = (7, 14)) -> DataFrame:
     """Cross-validated error per outlet at each forecast horizon."""
     ctx = _ctx(spark, data_dir)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.functions.dates import holdout_bounds
@@ -30,6 +30,13 @@ AS_OF = dt.date(2024, 6, 30)
 EXPERIMENT = "fuel-price-forecast"
 MODEL_NAME = "fuel-price-ols"
 RUN_TIME = dt.datetime(2024, 6, 30, 8, 5, 9)
+DIESEL = PRODUCTION.with_(target="Diesel", target_column="Diesel_2")
+#: Errors and bounds below this size are rounding, and are reported as 0.
+NOISE = 1e-9
+
+
+def _without_noise(column: str) -> Column:
+    return F.when(F.abs(column) < NOISE, F.lit(0.0)).otherwise(F.col(column)).alias(column)
 
 
 def _ctx(spark: SparkSession, data_dir: str) -> JobContext:
@@ -93,10 +100,9 @@ def prepare_forecast_dataset(spark: SparkSession, data_dir: str, as_of: dt.date
 
 def prepare_alternate_fuel_dataset(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The same split dataset with diesel as the target series."""
-    settings = PRODUCTION.with_(target="Diesel", target_column="Diesel_2")
     ctx = _ctx(spark, data_dir)
-    path = store_dataset(ctx, as_of, settings)
-    return store.read_splits(spark, path).select(*_dataset_columns(settings))
+    path = store_dataset(ctx, as_of, DIESEL)
+    return store.read_splits(spark, path).select(*_dataset_columns(DIESEL))
 
 
 def read_split_dataset(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -152,6 +158,32 @@ def predict_train_rows(spark: SparkSession, data_dir: str, as_of: dt.date = AS_O
     return training.fitted_values(train, models, KEYS, PRODUCTION.features, PRODUCTION.target)
 
 
+def forecast_interval_coverage(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
+                               level: float = 0.9) -> DataFrame:
+    """How many holdout days fall inside the interval that each outlet's
+    training residuals give for ``level`` of them.
+
+    The bounds are exact percentiles of the residuals; a series has one
+    residual a day, so a group stays as small as the calendar.
+    """
+    ctx = _ctx(spark, data_dir)
+    train, test, _ = _train_test(ctx, as_of, PRODUCTION)
+    fitted = ctx.path("fits", uuid.uuid4().hex)
+    store.write_table(training.fit_models(train, KEYS, PRODUCTION.features, PRODUCTION.target), fitted)
+    models = spark.read.parquet(fitted)
+    tail = (1 - level) / 2
+    bounds = (training.fitted_values(train, models, KEYS, PRODUCTION.features, PRODUCTION.target)
+              .groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n_train"), F.percentile("residual", F.lit(tail)).alias("low"),
+                                  F.percentile("residual", F.lit(1 - tail)).alias("high")))
+    error = F.col("actual") - F.col("prediction")
+    inside = error.between(F.col("low") - NOISE, F.col("high") + NOISE)
+    return (training.predictions(test, models, KEYS, PRODUCTION.features, PRODUCTION.target)
+            .join(bounds, KEYS).groupBy(*KEYS, "n_train", "low", "high")
+            .agg(F.count(F.lit(1)).alias("n_test"), F.count_if(inside).alias("inside"))
+            .select(*KEYS, "n_train", "n_test", "inside", (F.col("inside") / F.col("n_test")).alias("coverage"),
+                    _without_noise("low"), _without_noise("high")))
+
+
 def feature_set_comparison(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Holdout scores with and without the same-day crude regressor."""
     ctx = _ctx(spark, data_dir)
@@ -173,12 +205,16 @@ def notebook_holdout_rmse(spark: SparkSession, data_dir: str, as_of: dt.date = A
 
 
 def _evaluate_and_record(ctx: JobContext, as_of: dt.date, run_id: str, experiment: str,
-                         model_name: str, run_time: dt.datetime, data_label: str | None = None):
+                         model_name: str, run_time: dt.datetime, data_label: str | None = None,
+                         settings: ForecastSettings = PRODUCTION):
     """Fit, predict and score; register the model, log metrics, write the report."""
     spark = ctx.spark
-    train, test, path = _train_test(ctx, as_of, PRODUCTION)
-    models, _, metrics = training.evaluate(train, test, KEYS, PRODUCTION)
-    coefs = coefficients_long(models, PRODUCTION.features, KEYS).select(*KEYS, "position", "feature", "coef")
+    train, test, path = _train_test(ctx, as_of, settings)
+    # The fit is stored once; the registry and the scores both read it.
+    fitted = ctx.path("fits", uuid.uuid4().hex)
+    store.write_table(training.fit_models(train, KEYS, settings.features, settings.target), fitted)
+    models, _, metrics = training.evaluate(train, test, KEYS, settings, models=spark.read.parquet(fitted))
+    coefs = coefficients_long(models, settings.features, KEYS).select(*KEYS, "position", "feature", "coef")
     version = store.register_model(spark, coefs, ctx.path("models"), model_name, run_id)
     # The run's scores are stored once, then the metric log and the report
     # are derived from the stored copy instead of refitting.
@@ -201,6 +237,16 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, as_of: dt.date = AS_O
             .select(*KEYS, "n_train", "n_test", "mae", "mse", "r2"))
 
 
+def diesel_train_and_evaluate(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
+                              run_id: str | None = None, experiment: str = EXPERIMENT,
+                              model_name: str = "diesel-price-ols", run_time: dt.datetime = RUN_TIME) -> DataFrame:
+    """The fit, scores and records of :func:`train_and_evaluate` for diesel prices."""
+    run_id = run_id or f"diesel-{uuid.uuid4().hex[:12]}"
+    _, scores = _evaluate_and_record(_ctx(spark, data_dir), as_of, run_id, experiment, model_name, run_time,
+                                     settings=DIESEL)
+    return scores.select(*KEYS, "n_train", "n_test", _without_noise("mae"), _without_noise("mse"), "r2")
+
+
 def log_run_metrics(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
                     run_id: str | None = None, experiment: str = EXPERIMENT) -> DataFrame:
     """Holdout metrics of one run in long form, appended once per run_id."""
