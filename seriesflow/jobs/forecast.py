@@ -22,6 +22,7 @@ from seriesflow.operators.records import clean_pump_records, quarantine_bad_labe
 from seriesflow.operators.regression import coefficients_long
 from seriesflow.plans import dataset as ds
 from seriesflow.plans import training
+from seriesflow.plans.incremental import refresh_features
 from seriesflow.plans.settings import EXPLORATORY, PRODUCTION, ForecastSettings
 from seriesflow.sources import store
 
@@ -434,9 +435,12 @@ def feature_builder(ctx: JobContext, settings: ForecastSettings = PRODUCTION):
     return build
 
 
+def refresh_feature_table(ctx: JobContext) -> DataFrame:
+    """Bring the stored feature table up to date with the inputs of ``ctx``."""
+    return refresh_features(ctx.spark, feature_builder(ctx), ctx.pump(), ctx.outlets(), ctx.crude_raw(),
+                            ctx.fx_raw(), ctx.path("feature_table"))
+
+
 def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored feature table, rebuilding only outlets whose inputs changed."""
-    from seriesflow.plans.incremental import refresh_features
-    ctx = _ctx(spark, data_dir)
-    return refresh_features(spark, feature_builder(ctx), ctx.pump(), ctx.outlets(), ctx.crude_raw(),
-                            ctx.fx_raw(), ctx.path("features"), ctx.path("scratch"))
+    return refresh_feature_table(_ctx(spark, data_dir))
