@@ -118,9 +118,9 @@ def _first_copies(texts: DataFrame, length: int, size: int) -> DataFrame:
     return texts.mapInArrow(find, "id long, start long, windows long, pick long, content long, known boolean")
 
 
-def repeated_windows(fragments: list[bytes], length: int) -> np.ndarray:
-    """For every window of ``length`` bytes, fragment after fragment, whether
-    an equal one comes earlier. Suffixes are sorted from each blank on."""
+def first_equal_windows(fragments: list[bytes], length: int) -> np.ndarray:
+    """For every window of ``length`` bytes, fragment after fragment, the
+    number of the first equal one. Suffixes are sorted from each blank on."""
     data = np.frombuffer(b"\xff".join(fragments) + b"\xff" * (length + 1), np.uint8)
     sizes = np.array([len(f) for f in fragments])
     stops = np.cumsum(sizes + 1) - 1
@@ -163,24 +163,27 @@ def repeated_windows(fragments: list[bytes], length: int) -> np.ndarray:
         key[rows] = (key[rows] ^ _MIX[data[windows[rows] + k]]) * _STEPS[0]
         key[rows] ^= key[rows] >> np.uint64(32)
     _, first, inverse = np.unique(key, return_index=True, return_inverse=True)
-    return first[inverse] != np.arange(len(windows))
+    return first[inverse]
 
 
 def _sorted_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """(id, start, windows) of repeated windows; rows come sorted by pick."""
     def settle(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
         rows.sort(key=lambda r: r[1:3])
-        again = repeated_windows([r[3] for r in rows], length)
+        first = first_equal_windows([r[3] for r in rows], length)
         counts = np.array([len(r[3]) - length + 1 for r in rows])
         row = np.repeat(np.arange(len(rows)), counts)
         at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        ids, begins = np.array([r[1] for r in rows]), np.array([r[2] for r in rows])
+        place = begins[row] + at
+        # Rows that share an id hold the same place more than once.
+        again = (ids[row[first]] != ids[row]) | (place[first] != place)
         edge = np.append(True, (again[1:] != again[:-1]) | (row[1:] != row[:-1]))
         starts = np.flatnonzero(edge)
         sizes = np.diff(np.append(starts, len(row)))[again[starts]]
         starts = starts[again[starts]]
-        ids, begins = np.array([r[1] for r in rows]), np.array([r[2] for r in rows])
         return pa.RecordBatch.from_arrays(
-            [pa.array(ids[row[starts]]), pa.array(begins[row[starts]] + at[starts]), pa.array(sizes)], ["id", "start", "windows"])
+            [pa.array(ids[row[starts]]), pa.array(place[starts]), pa.array(sizes)], ["id", "start", "windows"])
 
     held, size = [], 0
     for batch in batches:
@@ -194,19 +197,37 @@ def _sorted_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
         yield settle(held)
 
 
+def _fragments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """(pick, id, start, fragment): the bytes of each stretch of a text."""
+    for batch in batches:
+        rows = []
+        for doc, text, places in zip(*(batch.column(name) for name in ("id", "text", "places"))):
+            doc, raw = doc.as_py(), text.as_py().encode()
+            for place in places.as_py():
+                fragment = raw[place["start"]:place["start"] + place["windows"] + length - 1]
+                if len(fragment) >= length:
+                    rows.append((place["pick"], doc, place["start"], fragment))
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, kind) for c, kind in zip(zip(*rows) if rows else [[]] * 4, kinds)], ["pick", "id", "start", "fragment"])
+
+
 def repeated_spans(texts: DataFrame, length: int, size: int) -> DataFrame:
-    """(id, start, windows): runs of windows that also start earlier."""
+    """(id, start, windows): runs of windows that also start earlier.
+
+    Fragments are cut from ``texts`` with all its columns, so that a caller who
+    joins the spans to ``texts`` by id reads the same exchange again.
+    """
     equal = Window.partitionBy("pick", "content").orderBy("id", "start")
     shared = Window.partitionBy("pick").orderBy("content", "id", "start").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     own = F.struct("id", "start")
-    found = (_first_copies(texts, length, size)
+    found = (_first_copies(texts.select("id", "text"), length, size)
              .withColumn("alone", F.first("content").over(shared) == F.last("content").over(shared))
              .withColumn("again", F.col("known") | (F.first(own).over(equal) != own))
              .where("again or not alone").select("id", "start", "windows", "pick", "again").checkpoint())
     places = found.where("not again").groupBy("id").agg(F.collect_set(F.struct("start", "windows", "pick")).alias("places"))
-    cut = (texts.join(places, "id").select("id", F.col("text").cast("binary").alias("text"), F.explode("places").alias("at"))
-           .select("at.pick", "id", "at.start", F.expr(f"substring(text, int(at.start) + 1, int(at.windows) + {length - 1})").alias("fragment")))
-    cut = cut.where(F.octet_length("fragment") >= length).repartition("pick").sortWithinPartitions("pick")
+    cut = (texts.join(places, "id").mapInArrow(lambda batches: _fragments(batches, length), "pick long, id long, start long, fragment binary")
+           .repartition("pick").sortWithinPartitions("pick"))
     compared = cut.mapInArrow(lambda batches: _sorted_repeats(batches, length), "id long, start long, windows long")
     return found.where("again").select("id", "start", "windows").union(compared)
 
@@ -225,7 +246,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     lowest = -(1 << 63)
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(lowest)).alias("id"), text_or_empty(text_col).alias("text"),
                         F.struct(id_col, *(c for c in docs.columns if c not in (id_col, text_col))).alias("row"))
-    spans = repeated_spans(texts.drop("row"), length, pick_bytes).groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+    spans = repeated_spans(texts, length, pick_bytes).groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

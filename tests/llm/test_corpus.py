@@ -136,6 +136,10 @@ def test_repeated_rows_are_one_document(spark):
     text = prose(random.Random(8), 60)
     twice = spark.createDataFrame([(1, text), (1, text), (None, "a"), (None, None)], "doc_id long, text string")
     assert [r.n_removed for r in repeats.remove_repeats(twice).collect()] == [0, 0, 0, 0]
+    words = text.split(" ")
+    later = spark.createDataFrame([(1, text), (1, text), (2, " ".join([*words[:30], "changed", *words[31:]]))], "doc_id long, text string")
+    removed = sorted((r.doc_id, r.n_removed > 100) for r in repeats.remove_repeats(later).collect())
+    assert removed == [(1, False), (1, False), (2, True)]
 
 
 def test_repeated_paragraphs(docs, rows, empty):
