@@ -205,6 +205,31 @@ def notebook_holdout_rmse(spark: SparkSession, data_dir: str, as_of: dt.date = A
     return metrics.select(*KEYS, "n_test", "rmse")
 
 
+def _description(settings: ForecastSettings) -> dict[str, str | int]:
+    """What a stored model was fitted for, beside its features."""
+    return {"target": settings.target, "horizon": settings.predict, "smoothing": settings.rolling, "short_lag": settings.short_lag}
+
+
+def _described_coefficients(models: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """One row per series and feature, with the description of the model."""
+    return coefficients_long(models, settings.features, KEYS).select(
+        *KEYS, "position", "feature", "coef", *(F.lit(value).alias(name) for name, value in _description(settings).items()))
+
+
+def _check_description(stored: DataFrame, settings: ForecastSettings) -> None:
+    """Raise if a stored model does not fit features made with ``settings``.
+    A version stored without a description is judged by its features alone."""
+    wanted = {name: value for name, value in _description(settings).items() if name in stored.columns}
+    rows = stored.select("feature", *wanted).distinct().collect()
+    if not rows:  # a model of no series
+        return
+    features = {r["feature"] for r in rows}
+    found = {name: rows[0][name] for name in wanted}
+    if features != set(settings.features) or found != wanted:
+        raise ValueError(f"the stored model was fitted for {found} with {sorted(features)}, "
+                         f"not for {wanted} with {sorted(settings.features)}")
+
+
 def _evaluate_and_record(ctx: JobContext, as_of: dt.date, run_id: str, experiment: str,
                          model_name: str, run_time: dt.datetime, data_label: str | None = None,
                          settings: ForecastSettings = PRODUCTION):
@@ -215,7 +240,7 @@ def _evaluate_and_record(ctx: JobContext, as_of: dt.date, run_id: str, experimen
     fitted = ctx.path("fits", uuid.uuid4().hex)
     store.write_table(training.fit_models(train, KEYS, settings.features, settings.target), fitted)
     models, _, metrics = training.evaluate(train, test, KEYS, settings, models=spark.read.parquet(fitted))
-    coefs = coefficients_long(models, settings.features, KEYS).select(*KEYS, "position", "feature", "coef")
+    coefs = _described_coefficients(models, settings)
     version = store.register_model(spark, coefs, ctx.path("models"), model_name, run_id)
     # The run's scores are stored once, then the metric log and the report
     # are derived from the stored copy instead of refitting.
@@ -266,7 +291,7 @@ def register_model_version(spark: SparkSession, data_dir: str, as_of: dt.date =
     ctx = _ctx(spark, data_dir)
     train, _, _ = _train_test(ctx, as_of, PRODUCTION)
     models = training.fit_models(train, KEYS, PRODUCTION.features, PRODUCTION.target)
-    coefs = coefficients_long(models, PRODUCTION.features, KEYS).select(*KEYS, "position", "feature", "coef")
+    coefs = _described_coefficients(models, PRODUCTION)
     version = store.register_model(spark, coefs, ctx.path("models"), name, f"register-{uuid.uuid4().hex}")
     return (store.read_model(spark, ctx.path("models"), name, version)
             .select("name", "version", *KEYS, F.col("position").cast("int"), "feature", "coef"))
@@ -277,7 +302,8 @@ def score_with_registered_model(spark: SparkSession, data_dir: str, as_of: dt.da
     """Predict the test days with a stored model version instead of refitting.
 
     Without a stored version under ``name``, one is fitted and registered
-    first.
+    first. A version fitted for another target, horizon, smoothing, lag or set
+    of features raises an error.
     """
     ctx = _ctx(spark, data_dir)
     models_path = ctx.path("models")
@@ -288,6 +314,7 @@ def score_with_registered_model(spark: SparkSession, data_dir: str, as_of: dt.da
             versions = store.model_versions(spark, models_path, name)
         version = versions[-1]
     stored = store.read_model(spark, models_path, name, version)
+    _check_description(stored, PRODUCTION)
     _, test, _ = _train_test(ctx, as_of, PRODUCTION)
     feats = PRODUCTION.features
     # Coefficients are matched to features by name, whatever their order.

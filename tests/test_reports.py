@@ -1,6 +1,7 @@
 """Score reports against plain computations over the rows they summarise."""
 
 import os
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -59,3 +60,14 @@ def test_region_errors_weigh_every_fold_alike(spark, folder):
             assert (row.mean_rmse, row.worst_rmse) == pytest.approx((errors["rmse"].mean(), errors["rmse"].max()), abs=1e-9)
         else:
             assert np.isnan(row.mean_rmse) and np.isnan(row.worst_rmse)
+
+
+def test_stored_models_score_only_what_they_were_fitted_for(spark, folder):
+    name = f"model-{uuid.uuid4().hex}"
+    got = {(r.outlet_id, r.date): r.prediction for r in forecast.score_with_registered_model(spark, folder, name=name).collect()}
+    want = {(r.outlet_id, r.date): r.prediction for r in forecast.predict_holdout(spark, folder).collect()}
+    assert got.keys() == want.keys() and want
+    assert all(got[k] == pytest.approx(want[k], abs=1e-8) for k in want)
+    forecast.diesel_train_and_evaluate(spark, folder, model_name=f"{name}-diesel")
+    with pytest.raises(ValueError, match="Diesel"):
+        forecast.score_with_registered_model(spark, folder, name=f"{name}-diesel")
