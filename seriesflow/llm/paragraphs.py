@@ -89,12 +89,12 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame
     return docs.join(places, "id").select("text", "places").mapInPandas(read, "hash long, words array<long>")
 
 
-def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, min_words: int = 20, rows: int = 3,
+def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, min_words: int = 5, rows: int = 3,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, paragraph, cluster_id, kept) of every paragraph that repeats.
 
-    Paragraphs are lines of at least ``min_words`` words; shorter ones recur
-    in unrelated texts and stay. cluster_id is the smallest hash in a cluster,
+    Paragraphs are lines of at least ``min_words`` words. By default only those
+    too short for one shingle are left out. cluster_id is the smallest hash in a cluster,
     and the copy with the smallest (id, paragraph) is the one kept. Exact
     copies are compared once. In a band, all are first compared with the most
     frequent paragraph. Those that differ from it are then compared with each

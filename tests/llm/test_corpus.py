@@ -143,7 +143,7 @@ def test_repeated_rows_are_one_document(spark):
 
 
 def test_repeated_paragraphs(docs, rows, empty):
-    lines = [(i, k, line.split()) for i, t in rows for k, line in enumerate((t or "").split("\n")) if len(line.split()) >= 20]
+    lines = [(i, k, line.split()) for i, t in rows for k, line in enumerate((t or "").split("\n")) if len(line.split()) >= 5]
     sets = {(i, k): {tuple(w[n:n + 5]) for n in range(len(w) - 4)} for i, k, w in lines}
     links = [(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     classes = components(sets, links)
@@ -153,6 +153,13 @@ def test_repeated_paragraphs(docs, rows, empty):
     assert paragraphs.repeated_paragraphs(empty).count() == 0
 
 
+def test_short_paragraphs_repeat(spark):
+    lines = ["one two three four five", "a line of eight words that comes again", "only four words here"]
+    rows = [(k, "\n".join([f"text {k} begins with words of its own", *lines])) for k in range(3)]
+    got = paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.paragraph, r.kept) for r in got} == {(k, p, k == 0) for k in range(3) for p in (1, 2)}
+
+
 def test_quality_rules(docs, rows, empty):
     got = {r.doc_id: r for r in quality_rules.quality_filter(docs).collect()}
     assert len(got) == len(rows)
