@@ -111,16 +111,15 @@ class GatedAttention:
                 p[k] = p[k] - rate * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.999 ** step)) + 1e-8)
 
 
-def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", max_examples: int = 6_000, max_passages: int = 32,
+def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", max_examples: int = 6_000,
         id_col: str = "doc_id", text_col: str = "text") -> GatedAttention:
-    """Train on at most ``max_examples`` labelled documents, with at most
-    ``max_passages`` evenly spread passages of each. Scoring reads them all."""
+    """Train on all passages of at most ``max_examples`` labelled documents."""
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, rows, row, x in encode(batch.column(1)):
-                keep = [k[np.unique(np.linspace(0, len(k) - 1, max_passages).astype(int))] for k in np.split(np.arange(len(row)), np.flatnonzero(np.diff(row)) + 1)]
+                texts = np.split(x, np.flatnonzero(np.diff(row)) + 1)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(2).slice(first, rows), pa.array([x[k].ravel() for k in keep], pa.list_(pa.float32()))], ["label", "x"])
+                    [batch.column(2).slice(first, rows), pa.array([t.ravel() for t in texts], pa.list_(pa.float32()))], ["label", "x"])
 
     sample = labelled_sample(docs, labels, label_col, max_examples, id_col, text_col)
     known = sample.mapInArrow(passages, "label int, x array<float>").toPandas()

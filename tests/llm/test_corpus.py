@@ -280,6 +280,14 @@ def test_held_out_accuracy(spark, data_root, docs, rows, empty, module, label, f
     module.fit(empty, labels.limit(0), label)
 
 
+def test_training_reads_every_passage(spark, monkeypatch):
+    read = []
+    monkeypatch.setattr(quality_model.GatedAttention, "fit", lambda model, x, starts, labels: read.extend(np.diff([*starts, len(x)]).tolist()))
+    docs = spark.createDataFrame([(1, "a" * 100 * quality_model.PASSAGE), (2, "short")], "doc_id long, text string")
+    quality_model.fit(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int"))
+    assert sorted(read) == [1, 100]
+
+
 def test_stages_return_the_columns_of_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("component_id", F.lit("clash"))
