@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesflow.llm import (
     decontamination,
     html_text,
+    mixing,
     packing,
     paragraphs,
     quality_model,
@@ -91,3 +92,16 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     dealt = sharding.shard_by_bytes(read(spark, data_dir, "documents"), shards=24)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str, weights: tuple[int, ...] = (5, 2, 1)) -> DataFrame:
+    """How many words of each document a mix as large as the corpus takes.
+
+    The sources get the weights in turn, in the order of their names and null
+    last; none repeats more than three times."""
+    docs = read(spark, data_dir, "documents")
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    dealt = docs.select("source").distinct().select(
+        "source", F.element_at(F.array(*map(F.lit, weights)), place % len(weights) + 1).alias("weight"))
+    return mixing.mix_sources(docs, dealt, budget=1.0, max_epochs=3).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "epochs")
