@@ -9,8 +9,8 @@ from seriesflow.functions.text import strip_string_columns as strip_columns
 from seriesflow.jobs.context import JobContext
 from seriesflow.operators import records as rec
 from seriesflow.plans import dataset as ds
-from seriesflow.sources import store
-from seriesflow.sources.raw import unreadable_quote_rows
+from seriesflow.sources import pages, schemas, store
+from seriesflow.sources.raw import REQUIRED, read_table, type_crude_quotes, type_exchange_rates, unreadable_quote_rows
 
 
 def _ctx(spark: SparkSession, data_dir: str) -> JobContext:
@@ -31,6 +31,29 @@ def read_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ctx.rates()
 
 
+def import_quote_exports(spark: SparkSession, crude: str, rates: str, quarantine: str) -> DataFrame:
+    """(source, series, date, price) of landed quote exports, read by column name.
+
+    ``crude`` and ``rates`` are headed comma-separated files or folders of
+    them. Rows whose date cannot be read go to tables under ``quarantine``.
+    """
+    raw = {name: read_table(spark, path, schemas.RAW_SCHEMAS[name], "csv", REQUIRED[name])
+           for name, path in (("crude_quotes", crude), ("fx_rates", rates))}
+    for name, rows in raw.items():
+        store.write_table(unreadable_quote_rows(rows), f"{quarantine}/{name}")
+    quotes = type_crude_quotes(raw["crude_quotes"]).select(
+        F.lit("crude_quotes").alias("source"), F.col("grade").alias("series"), "date", "price")
+    return quotes.union(type_exchange_rates(raw["fx_rates"]).select(F.lit("fx_rates"), "currency", "date", "rate"))
+
+
+def import_statistics_pages(spark: SparkSession, landed: str, out_dir: str) -> DataFrame:
+    """All statistics records that landed as pages under ``landed`` so far. Only
+    pages that no earlier run with the same ``out_dir`` took in are read."""
+    table = f"{out_dir.rstrip('/')}/records"
+    pages.import_pages(spark, landed, schemas.PUMP_PRICES, table, f"{out_dir.rstrip('/')}/checkpoint")
+    return pages.imported_records(spark, table, schemas.PUMP_PRICES)
+
+
 def clean_pump_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated Euro 95 observations per outlet; bad labels go to quarantine."""
     ctx = _ctx(spark, data_dir)

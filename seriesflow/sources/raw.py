@@ -1,7 +1,7 @@
 """Readers of the raw inputs with declared schemas.
 
-Each reader takes a path and a format (Parquet by default, CSV with a
-header or JSON records for landed exports) and never infers a schema.
+Each reader takes a path and a format (Parquet by default, headed CSV, JSON
+records or pages of records as they landed) and never infers a schema.
 Quote exports are typed here: rows whose date cannot be read are split
 off into a quarantine frame instead of failing the run.
 """
@@ -9,6 +9,7 @@ off into a quarantine frame instead of failing the run.
 from __future__ import annotations
 
 import os
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,21 +19,27 @@ from pyspark.sql.types import StructType
 from seriesflow.functions.dates import quote_date
 from seriesflow.functions.numeric import nan_to_null
 from seriesflow.sources import schemas
+from seriesflow.sources.exports import read_exports
+from seriesflow.sources.pages import read_pages
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` with ``schema``; ``fmt`` is parquet, csv or json."""
+#: Columns without which an export cannot be used.
+REQUIRED = {"crude_quotes": ("grade", "Date", "Price"), "fx_rates": ("currency", "Date", "Price")}
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
+               required: Collection[str] = ()) -> DataFrame:
+    """Read ``path`` with ``schema``; ``fmt`` is parquet, csv (headed exports),
+    json (a record per line) or pages (a list of records per file)."""
     reader = spark.read.schema(schema)
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        # Columns go by their name in the header, in any order.
-        text = spark.read.option("header", True).csv(path)
-        return text.select(*(
-            (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in text.columns else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in schema))
+        return read_exports(spark, path, schema, required)
     if fmt == "json":
         return reader.json(path)
+    if fmt == "pages":
+        return read_pages(spark, path, schema)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
@@ -49,9 +56,8 @@ class RawTables:
 
     @classmethod
     def in_folder(cls, folder: str, fmt: str = "parquet") -> "RawTables":
-        """The five inputs as ``<name>.<fmt>`` files in one folder."""
-        ext = {"parquet": "parquet", "csv": "csv", "json": "json"}[fmt]
-        p = {name: os.path.join(folder, f"{name}.{ext}") for name in schemas.RAW_SCHEMAS}
+        """The five inputs as ``<name>.<fmt>`` files or folders in one folder."""
+        p = {name: os.path.join(folder, f"{name}.{fmt}") for name in schemas.RAW_SCHEMAS}
         return cls(fmt=fmt, **p)
 
     def pump(self, spark: SparkSession) -> DataFrame:
@@ -61,10 +67,10 @@ class RawTables:
         return read_table(spark, self.outlets, schemas.OUTLETS, self.fmt)
 
     def crude(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.crude_quotes, schemas.CRUDE_QUOTES, self.fmt)
+        return read_table(spark, self.crude_quotes, schemas.CRUDE_QUOTES, self.fmt, REQUIRED["crude_quotes"])
 
     def fx(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.fx_rates, schemas.FX_RATES, self.fmt)
+        return read_table(spark, self.fx_rates, schemas.FX_RATES, self.fmt, REQUIRED["fx_rates"])
 
     def properties(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self.data_properties, schemas.DATA_PROPERTIES, self.fmt)
