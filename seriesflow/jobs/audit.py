@@ -12,9 +12,16 @@ from pyspark.sql import functions as F
 
 from seriesflow.functions.dates import is_iso_date, is_us_date, quote_date
 from seriesflow.functions.text import strip_whitespace
+from seriesflow.jobs import forecast as fj
 from seriesflow.jobs.context import JobContext
-from seriesflow.operators.records import clean_pump_records
+from seriesflow.operators import profile
+from seriesflow.operators.drift import distribution_drift
+from seriesflow.operators.lead_time import lead_correlations
+from seriesflow.operators.outliers import correct_shifted
+from seriesflow.operators.records import clean_pump_records, dated_records
 from seriesflow.plans import dataset as ds
+from seriesflow.plans.settings import PRODUCTION
+from seriesflow.sources import store
 
 
 def _ctx(spark: SparkSession, data_dir: str) -> JobContext:
@@ -154,3 +161,39 @@ def approx_daily_price_quantiles(spark: SparkSession, data_dir: str, accuracy: i
             .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("date", "n", F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"),
                     F.col("q")[2].alias("p90")))
+
+
+def correct_shifted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose price has a shifted decimal point, with the usual level and
+    the corrected price. All dated observations are stored with it in place."""
+    ctx = _ctx(spark, data_dir)
+    checked = ctx.stored(correct_shifted(dated_records(ctx.pump()), "Eu95"), "checked_prices")
+    in_place = checked.withColumn("Eu95", F.coalesce("corrected", "Eu95")).drop("level", "corrected")
+    ctx.stored(in_place, "corrected_observations")
+    return checked.where("corrected is not null").select("ID", "outlet_id", "date", "Eu95", "level", "corrected")
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance between the test days' inputs and target and those of the
+    training days, per outlet and column."""
+    ctx = _ctx(spark, data_dir)
+    split = store.read_splits(spark, fj.store_dataset(ctx))
+    return distribution_drift(split, PRODUCTION.dataset_columns, F.col("split") == "test", fj.KEYS)
+
+
+def crude_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of each outlet's price changes with earlier crude changes, at
+    lags of 0 to 28 days."""
+    smooth = fj.rolling_mean_7d(spark, data_dir)
+    return lead_correlations(smooth, "Oil_smoothed", "Eu95_smoothed", fj.KEYS, lags=28, step=7)
+
+
+def profile_statistics_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completeness, level and distinct values of the records, per publication
+    month and column, merged from stored summaries."""
+    ctx = _ctx(spark, data_dir)
+    records = ctx.pump()
+    month = F.trunc(F.col("published_at").cast("date"), "month")
+    summaries = profile.summarise(records.withColumn("month", month), ["month"], records.columns,
+                                  ["BenzineEuro95_1", "Diesel_2", "Lpg_3"])
+    return profile.merge(ctx.stored(summaries, "record_profiles"), ["month"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from seriesflow.operators.records import clean_pump_records
 from seriesflow.operators.regression import coefficients_long, complete_rows
 from seriesflow.plans import backtest as bt
 from seriesflow.plans import dataset as ds
-from seriesflow.plans import training
+from seriesflow.plans import replay, training
+from seriesflow.plans.champion import champions
 from seriesflow.plans.settings import EXPLORATORY, PRODUCTION, ForecastSettings
 from seriesflow.sources import store
 
@@ -30,10 +32,9 @@ def _ctx(spark: SparkSession, data_dir: str) -> JobContext:
 
 
 def _stored_complete(ctx: JobContext, settings: ForecastSettings = PRODUCTION) -> DataFrame:
-    """The complete daily table, written once so that several plans reuse it."""
-    path = ctx.path("complete_series", settings.target)
-    store.write_table(fj.complete(ctx, settings), path)
-    return ctx.spark.read.parquet(path)
+    """The complete daily table from the first training date on, with the days
+    before it that its features need; written once so that several plans reuse it."""
+    return ctx.stored(fj.complete(ctx, settings, ds.dataset_bounds(settings, AS_OF)), "complete_series", settings.target)
 
 
 def _exploratory_train(ctx: JobContext, complete: DataFrame | None = None,
@@ -52,9 +53,8 @@ def cross_validation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold expanding-window backtest per outlet; stores predictions and scores."""
     ctx = _ctx(spark, data_dir)
     preds, scores = _cv(ctx, EXPLORATORY, _stored_complete(ctx))
-    store.write_table(preds, ctx.path("backtest", "fold_predictions"))
-    store.write_table(scores, ctx.path("backtest", "fold_scores"))
-    return spark.read.parquet(ctx.path("backtest", "fold_scores"))
+    ctx.stored(preds, "backtest", "fold_predictions")
+    return ctx.stored(scores, "backtest", "fold_scores")
 
 
 def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,11 +151,7 @@ def weekly_backtest_history(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
     feats = ds.lag_features(_stored_complete(ctx), KEYS, PRODUCTION)
     out = bt.weekly_scores(feats, KEYS, PRODUCTION, _run_dates(), spark)
-    path = ctx.path("backtest", "weekly_history")
-    store.replace_partitions(out, path, ["as_of"])
-    return (spark.read.parquet(path)
-            .where(F.col("as_of").between(F.lit(FIRST_RUN), F.lit(LAST_RUN)))
-            .select("as_of", *KEYS, "n_train", "n_test", "mae", "mse", "r2"))
+    return ctx.stored(out, "backtest", "weekly_history")
 
 
 def model_coefficient_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,50 +169,41 @@ def model_coefficient_history(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("as_of", *KEYS, "feature", "coef", "n", "change"))
 
 
-def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly replays that see only the records already published on each run date.
+def champion_model_history(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Refit every outlet each week, and put the new model into service only if
+    it beats the current one on the newest test days.
 
-    Records are reduced to a daily maximum per outlet, day and first run
-    that sees them before they are spread over the later runs, so the
-    replication is of daily rows, not raw records. Each run is then a
-    series key of its own, and all runs go through one plan.
+    Every weekly model becomes a version of 'weekly-challenger'; the version in
+    service after each week is stored per outlet.
     """
+    ctx, runs = _ctx(spark, data_dir), _run_dates()
+    run_id = run_id or uuid.uuid4().hex
+    feats = ctx.stored(ds.lag_features(_stored_complete(ctx), KEYS, PRODUCTION), "backtest", "weekly_features")
+    models = ctx.stored(bt.rolling_origin_models(feats, KEYS, PRODUCTION, runs), "backtest", "weekly_models")
+    dates = bt.run_dates_table(spark, runs)
+    coefs = coefficients_long(models, PRODUCTION.features, [*KEYS, "run"]).join(F.broadcast(dates), "run")
+    label = F.concat(F.lit(f"{run_id}/"), F.col("as_of").cast("string"))
+    versions = store.register_models(
+        spark, coefs.select(*KEYS, "position", "feature", "coef", label.alias("model_run")), ctx.path("models"),
+        "weekly-challenger", "model_run")
+    fitted = F.broadcast(dates.select(F.col("run").alias("since"), F.col("as_of").alias("champion_since")))
+    known = F.broadcast(spark.createDataFrame([(dt.date.fromisoformat(run[-10:]), v) for run, v in versions.items()],
+                                              "champion_since date, version int"))
+    decided = champions(feats, models, KEYS, PRODUCTION, runs).join(F.broadcast(dates), "run").join(fitted, "since").join(known, "champion_since")
+    return ctx.stored(decided.select("as_of", *KEYS, "challenger_mse", "champion_mse", "promoted", "champion_since", "version"),
+                      "models_in_service").drop("version")
+
+
+def published_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price that ever counted for an outlet and day, with the time in
+    which it did; stored for later replays."""
     ctx = _ctx(spark, data_dir)
-    runs = _run_dates()
-    k = len(runs)
-    obs = clean_pump_records(ctx.pump())
-    first_run = bt._run_index(F.to_date("published_at"), runs)
-    partial = (obs.withColumn("__first", first_run).where(F.col("__first") < k)
-               .groupBy("outlet_id", "date", "__first").agg(F.max("Eu95").alias("Eu95")))
-    # Days before the look-back cut-off reach the runs' rows only through the
-    # last observation before it, so only the latest observed day per outlet
-    # and first visible run is kept from that part before spreading to runs.
-    cutoff = PRODUCTION.first_training_date - dt.timedelta(days=PRODUCTION.warm_up)
-    early = (partial.where((F.col("date") <= F.lit(cutoff)) & F.col("Eu95").isNotNull())
-             .groupBy("outlet_id", "__first").agg(F.max("date").alias("date"))
-             .join(partial, ["outlet_id", "__first", "date"]))
-    recent = partial.where(F.col("date") > F.lit(cutoff))
-    visible = (recent.unionByName(early.select(*recent.columns))
-               .select("outlet_id", "date", "Eu95",
-                       F.explode(F.sequence(F.col("__first"), F.lit(k - 1))).alias("run")))
-    rk = ["run", *KEYS]
-    # Runs are a week apart, so the test end of run r is the first one plus
-    # 7 r days; each run builds only the days its train and test rows use.
-    first_end = PRODUCTION.holdout(runs[0])["test_end"]
-    bounds = ds.dataset_bounds(PRODUCTION, F.date_add(F.lit(first_end), F.col("run") * 7))
-    complete = ds.outlet_complete_series(visible, ctx.outlets(), ctx.crude(), ctx.rates(), "Eu95", rk,
-                                         bounds=bounds)
-    path = ctx.path("backtest", "point_in_time_complete")
-    store.write_table(complete, path)
-    feats = ds.lag_features(spark.read.parquet(path), rk, PRODUCTION)
-    # One row per run date: a parameter table of proven tiny size.
-    rows = [(i, d, PRODUCTION.holdout(d)["train_end"], PRODUCTION.holdout(d)["test_start"],
-             PRODUCTION.holdout(d)["test_end"]) for i, d in enumerate(runs)]
-    bounds = spark.createDataFrame(rows, "run int, as_of date, train_end date, test_start date, test_end date")
-    tagged = feats.join(F.broadcast(bounds), "run")
-    d = F.col("date")
-    train = tagged.where(d.between(F.lit(PRODUCTION.first_training_date), F.col("train_end")))
-    test = tagged.where(d.between(F.col("test_start"), F.col("test_end")))
-    _, _, metrics = training.evaluate(train, test, rk, PRODUCTION)
-    return (metrics.join(F.broadcast(bounds.select("run", "as_of")), "run")
-            .select("as_of", *KEYS, "n_train", "n_test", "mae", "mse", "r2"))
+    return ctx.stored(replay.price_history(clean_pump_records(ctx.pump())), "price_history")
+
+
+def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly replays that see only the records already published on each run date."""
+    ctx = _ctx(spark, data_dir)
+    features = replay.replay_features(
+        published_price_history(spark, data_dir), ctx.outlets(), ctx.crude(), ctx.rates(), PRODUCTION, _run_dates())
+    return bt.weekly_scores(ctx.stored(features, "backtest", "point_in_time"), KEYS, PRODUCTION, _run_dates(), spark)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -44,6 +45,14 @@ class JobContext:
     def path(self, *parts: str) -> str:
         return "/".join([self.out_dir.rstrip("/"), *parts])
 
+    def stored(self, df: DataFrame, *name: str) -> DataFrame:
+        """Write ``df`` to a new folder under ``name`` and read it back, so that
+        later steps start from the stored rows. Frames over the results of
+        earlier runs stay readable; their folders are the user's to expire."""
+        path = self.path(*name, uuid.uuid4().hex)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     # Raw inputs, read with declared schemas.
     def pump(self) -> DataFrame:
         return self.records if self.records is not None else self.raw.pump(self.spark)

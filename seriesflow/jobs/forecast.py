@@ -72,11 +72,12 @@ def dataset_path(ctx: JobContext, settings: ForecastSettings, as_of: dt.date) ->
 
 
 def store_dataset(ctx: JobContext, as_of: dt.date = AS_OF,
-                  settings: ForecastSettings = PRODUCTION) -> str:
-    """Quarantine bad labels, build the split dataset and store it in a folder
-    of its own, so that frames over earlier datasets stay readable."""
+                  settings: ForecastSettings = PRODUCTION, run_id: str | None = None) -> str:
+    """Quarantine bad labels, build the split dataset and store it in the folder
+    of its run. A rerun of the same run replaces it; without a ``run_id`` the
+    folder is new, so that frames over earlier datasets stay readable."""
     store.write_table(quarantine_bad_labels(ctx.pump()), ctx.path("quarantine", "period_labels"))
-    path = f"{dataset_path(ctx, settings, as_of)}/{uuid.uuid4().hex}"
+    path = f"{dataset_path(ctx, settings, as_of)}/{run_id or uuid.uuid4().hex}"
     store.write_splits(build_dataset(ctx, as_of, settings), path)
     return path
 
@@ -116,13 +117,11 @@ def read_split_dataset(spark: SparkSession, data_dir: str, as_of: dt.date = AS_O
 def split_train_test(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2023, 9, 23)) -> DataFrame:
     """Feature rows labelled train or test for one run date, stored by split."""
     ctx = _ctx(spark, data_dir)
-    path = ctx.path("splits", as_of.isoformat())
-    store.write_splits(build_dataset(ctx, as_of, PRODUCTION), path)
-    return store.read_splits(spark, path).select(*_dataset_columns(PRODUCTION))
+    return store.read_splits(spark, store_dataset(ctx, as_of)).select(*_dataset_columns(PRODUCTION))
 
 
-def _train_test(ctx: JobContext, as_of: dt.date, settings: ForecastSettings):
-    path = store_dataset(ctx, as_of, settings)
+def _train_test(ctx: JobContext, as_of: dt.date, settings: ForecastSettings, run_id: str | None = None):
+    path = store_dataset(ctx, as_of, settings, run_id)
     spark = ctx.spark
     return store.read_splits(spark, path, "train"), store.read_splits(spark, path, "test"), path
 
@@ -169,9 +168,7 @@ def forecast_interval_coverage(spark: SparkSession, data_dir: str, as_of: dt.dat
     """
     ctx = _ctx(spark, data_dir)
     train, test, _ = _train_test(ctx, as_of, PRODUCTION)
-    fitted = ctx.path("fits", uuid.uuid4().hex)
-    store.write_table(training.fit_models(train, KEYS, PRODUCTION.features, PRODUCTION.target), fitted)
-    models = spark.read.parquet(fitted)
+    models = ctx.stored(training.fit_models(train, KEYS, PRODUCTION.features, PRODUCTION.target), "fits")
     tail = (1 - level) / 2
     bounds = (training.fitted_values(train, models, KEYS, PRODUCTION.features, PRODUCTION.target)
               .groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n_train"), F.percentile("residual", F.lit(tail)).alias("low"),
@@ -235,9 +232,9 @@ def _evaluate_and_record(ctx: JobContext, as_of: dt.date, run_id: str, experimen
                          settings: ForecastSettings = PRODUCTION):
     """Fit, predict and score; register the model, log metrics, write the report."""
     spark = ctx.spark
-    train, test, path = _train_test(ctx, as_of, settings)
+    train, test, path = _train_test(ctx, as_of, settings, run_id)
     # The fit is stored once; the registry and the scores both read it.
-    fitted = ctx.path("fits", uuid.uuid4().hex)
+    fitted = ctx.path("fits", run_id)
     store.write_table(training.fit_models(train, KEYS, settings.features, settings.target), fitted)
     models, _, metrics = training.evaluate(train, test, KEYS, settings, models=spark.read.parquet(fitted))
     coefs = _described_coefficients(models, settings)
@@ -345,8 +342,9 @@ def weekly_forecast_refresh(spark: SparkSession, data_dir: str, as_of: dt.date =
     """One weekly run, safe to rerun with the same run_id.
 
     Builds the split dataset from the statistics snapshot, which is reused
-    when caching is on, registers the model version (kept on rerun), replaces the
-    run's metric and report partitions, and returns the report rows.
+    with ``cache`` until the input files change, registers the model version
+    (kept on rerun), replaces the run's dataset, fit, metrics and report, and
+    returns the report rows.
     """
     from seriesflow.jobs.ingest import snapshot_records
     ctx = _ctx(spark, data_dir)
@@ -442,12 +440,9 @@ def forecast_beyond_data(spark: SparkSession, data_dir: str, horizon_days: int =
     """
     from seriesflow.plans.forecast import forecast_after_last_day
     ctx = _ctx(spark, data_dir)
-    full = complete(ctx)
+    full = ctx.stored(complete(ctx), "complete_series", PRODUCTION.target)
     out = forecast_after_last_day(full, KEYS, PRODUCTION, horizon_days)
-    path = ctx.path("forecasts")
-    store.replace_partitions(out.withColumn("run_date", F.lit(run_date)), path, ["run_date"])
-    return (spark.read.parquet(path).where(F.col("run_date") == F.lit(run_date))
-            .select(*KEYS, "date", "prediction"))
+    return ctx.stored(out.withColumn("run_date", F.lit(run_date)), "forecasts").select(*KEYS, "date", "prediction")
 
 
 def feature_builder(ctx: JobContext, settings: ForecastSettings = PRODUCTION):

@@ -90,9 +90,7 @@ def convert_crude_to_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records without the copies of redelivered pages, stored and read back."""
     ctx = _ctx(spark, data_dir)
-    path = ctx.path("records_deduplicated")
-    store.write_table(rec.distinct_records(ctx.pump()), path)
-    return spark.read.parquet(path)
+    return ctx.stored(rec.distinct_records(ctx.pump()), "records_deduplicated")
 
 
 def orphan_pump_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +106,10 @@ def orphan_pump_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_records(ctx: JobContext, cache: bool = True) -> DataFrame:
-    """The stripped statistics records, landed once and reused while cached."""
-    return store.cached_table(ctx.spark, ctx.path("snapshots", "pump_prices"),
-                              ctx.stripped_pump, cache)
+    """The stripped statistics records, landed once per state of the input files
+    and reused until these change. Without ``cache`` they are landed anew."""
+    state = store.fingerprint(ctx.spark, ctx.raw.pump_prices)
+    return store.cached_table(ctx.spark, ctx.path("snapshots", "pump_prices", state), ctx.stripped_pump, cache)
 
 
 def statistics_snapshot(spark: SparkSession, data_dir: str, cache: bool = True) -> DataFrame:
@@ -121,6 +120,4 @@ def statistics_snapshot(spark: SparkSession, data_dir: str, cache: bool = True)
 def load_column_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column metadata with stripped strings, stored beside the snapshot."""
     ctx = _ctx(spark, data_dir)
-    path = ctx.path("snapshots", "data_properties")
-    store.write_table(strip_columns(ctx.properties()), path)
-    return spark.read.parquet(path)
+    return ctx.stored(strip_columns(ctx.properties()), "snapshots", "data_properties")

@@ -18,8 +18,8 @@ def stream_daily_max_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
     base = ctx.path("streams", "daily_max")
     table = f"{base}/table"
-    obs.stream_daily_max(spark, ctx.raw.pump_prices, table, f"{base}/quarantine", f"{base}/checkpoints")
-    return store.read_versioned(spark, table, obs.DAILY_MAX_SCHEMA)
+    obs.stream_daily_max(spark, ctx.raw.pump_prices, table, f"{base}/quarantine", f"{base}/checkpoint")
+    return obs.read_daily_max(spark, table)
 
 
 def stream_latest_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,12 +28,14 @@ def stream_latest_revision_upsert(spark: SparkSession, data_dir: str) -> DataFra
     base = ctx.path("streams", "latest_revision")
     table = f"{base}/table"
     obs.stream_latest_revision(spark, ctx.raw.pump_prices, table, f"{base}/quarantine",
-                               f"{base}/checkpoints")
-    return store.read_versioned(spark, table, obs.LATEST_SCHEMA)
+                               f"{base}/checkpoint")
+    return obs.read_latest(spark, table)
 
 
 def upsert_daily_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed records into the stored observations table."""
     ctx = _ctx(spark, data_dir)
     base = ctx.path("observations")
-    return obs.upsert_records(spark, ctx.pump(), f"{base}/table", f"{base}/quarantine")
+    # The batch is named by the state of the input, so a rerun replaces it.
+    delivery = store.fingerprint(spark, ctx.raw.pump_prices)
+    return obs.upsert_records(spark, ctx.pump(), f"{base}/table", f"{base}/quarantine", delivery)

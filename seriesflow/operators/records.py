@@ -26,6 +26,14 @@ def clean_pump_records(records: DataFrame, target_column: str = "BenzineEuro95_1
                     "status", "published_at"))
 
 
+def dated_records(records: DataFrame, target_column: str = "BenzineEuro95_1", target_name: str = "Eu95") -> DataFrame:
+    """The observations of :func:`clean_pump_records` with their record number,
+    each redelivered record once."""
+    columns = ["ID", "outlet_id", "Perioden", target_column, "status", "published_at"]
+    return (with_label_date(distinct_records(records.select(*columns))).where(F.col("date").isNotNull())
+            .select("ID", "outlet_id", "date", nan_to_null(target_column).alias(target_name), "status", "published_at"))
+
+
 def quarantine_bad_labels(records: DataFrame) -> DataFrame:
     """Records whose period label is missing or unreadable, with a reason."""
     return (with_label_date(records.select("ID", "outlet_id", "Perioden"), out="__date")

@@ -38,16 +38,16 @@ def holdout_table(run_dates: DataFrame, as_of: str = "as_of", predict: int = 14,
     return run_dates.select(F.col(as_of).alias("as_of"), *[v.alias(k) for k, v in b.items()])
 
 
-def time_series_folds(df: DataFrame, keys: Sequence[str], n_splits: int = 5, gap: int = 7,
-                      date: str = "date") -> DataFrame:
-    """Expanding-window folds by row position within each series.
+def with_fold_places(df: DataFrame, keys: Sequence[str], n_splits: int = 5, gap: int = 7,
+                     date: str = "date") -> DataFrame:
+    """Add each row's place in expanding-window folds, by its position in its series.
 
     With n rows at positions 0..n-1 and t = n // (n_splits + 1), fold i
     validates positions [s, s + t) for s = n - (n_splits - i) * t and
-    trains on positions [0, s - gap). A series with n < n_splits + 1 or
-    no training row in fold 0 gets no folds. Returns the input columns plus
-    ``fold``, ``role`` ('train' or 'validation') and ``position``; each row
-    appears once per fold it takes part in (at most n_splits + 1 times).
+    trains on positions [0, s - gap). So a row is trained on by
+    ``train_from``, the first fold that reaches it, and all later ones (none if
+    it is ``n_splits``), and validated in at most one fold, ``validated_in``.
+    Series with n < n_splits + 1 or no training row in fold 0 are dropped.
     """
     part = Window.partitionBy(*keys) if keys else Window.partitionBy()
     w = part.orderBy(date)
@@ -60,17 +60,22 @@ def time_series_folds(df: DataFrame, keys: Sequence[str], n_splits: int = 5, gap
     first_valid = n - F.lit(k) * t
     pos = F.col("position")
     valid = (n >= k + 1) & (n - F.lit(gap) - F.lit(k) * t > 0)
-    # Validation fold of the row, if any.
-    v_fold = F.when(pos >= first_valid, F.floor((pos - first_valid) / t))
-    # Train folds: i with pos <= first_valid + i*t - gap - 1.
-    i_min = F.greatest(F.lit(0), F.ceil((pos + F.lit(gap + 1) - first_valid) / t))
-    train_folds = F.when(i_min <= k - 1, F.sequence(i_min, F.lit(k - 1))).otherwise(
-        F.array().cast("array<bigint>"))
+    return staged.where(valid).withColumns({
+        "validated_in": F.when(pos >= first_valid, F.floor((pos - first_valid) / t)).cast("int"),
+        # Folds i with pos <= first_valid + i*t - gap - 1.
+        "train_from": F.greatest(F.lit(0), F.least(F.lit(k), F.ceil((pos + F.lit(gap + 1) - first_valid) / t))).cast("int"),
+    }).drop("__n")
+
+
+def time_series_folds(df: DataFrame, keys: Sequence[str], n_splits: int = 5, gap: int = 7,
+                      date: str = "date") -> DataFrame:
+    """The folds of :func:`with_fold_places` as rows: the input columns plus
+    ``fold``, ``role`` ('train' or 'validation') and ``position``; each row
+    appears once per fold it takes part in (at most n_splits + 1 times).
+    """
+    placed = with_fold_places(df, keys, n_splits, gap, date)
+    train = F.filter(F.sequence(F.lit(0), F.lit(n_splits - 1)), lambda i: i >= F.col("train_from"))
     entries = F.concat(
-        F.transform(train_folds, lambda i: F.struct(i.cast("int").alias("fold"), F.lit("train").alias("role"))),
-        F.when(v_fold.isNotNull(),
-               F.array(F.struct(v_fold.cast("int").alias("fold"), F.lit("validation").alias("role"))))
-         .otherwise(F.array().cast("array<struct<fold:int,role:string>>")),
-    )
-    out = staged.where(valid).select("*", F.inline(entries)).drop("__n")
-    return out
+        F.transform(train, lambda i: F.struct(i.alias("fold"), F.lit("train").alias("role"))),
+        F.filter(F.array(F.struct(F.col("validated_in").alias("fold"), F.lit("validation").alias("role"))), lambda e: e["fold"].isNotNull()))
+    return placed.select("*", F.inline(entries)).drop("train_from", "validated_in")

@@ -11,6 +11,7 @@ directory.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Callable
 
@@ -103,6 +104,17 @@ def _read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A name for the present state of a file or folder, from the names, sizes
+    and modification times of its files."""
+    fs, hpath = _fs_and_path(spark, path)
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()[:20]
+
+
 # --- whole tables -------------------------------------------------------
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -210,32 +222,54 @@ def _claims(spark: SparkSession, path: str, name: str) -> dict[int, str]:
     return out
 
 
+def _claim_version(spark: SparkSession, path: str, name: str, run_id: str) -> int:
+    """The version of model ``name`` that belongs to ``run_id``: the one it was
+    first given, or 1 + the largest one claimed so far."""
+    claims = _claims(spark, path, name)
+    mine = sorted(v for v, owner in claims.items() if owner == run_id)
+    if mine:
+        return mine[0]
+    version = max(claims, default=0) + 1
+    while not _create_exclusive(spark, f"{path.rstrip('/')}/_claims/name={name}/version={version}", run_id):
+        version += 1
+    return version
+
+
 def register_model(spark: SparkSession, coefficients: DataFrame, path: str, name: str,
                    run_id: str) -> int:
     """Store per-series coefficients as a new version of model ``name``.
 
-    The version is 1 + the largest version claimed so far (1 on an empty
-    store). It is claimed with an exclusive marker holding the run_id
+    The version is claimed with an exclusive marker holding the run_id
     before any data is written, so two writers never share a version and
     a rerun of the same run_id finds its version again: a complete one is
     returned as it is, an incomplete one is rewritten. A complete version
     is never overwritten.
     """
-    claims = _claims(spark, path, name)
-    mine = sorted(v for v, owner in claims.items() if owner == run_id)
-    if mine:
-        version = mine[0]
-    else:
-        version = max(claims, default=0) + 1
-        while not _create_exclusive(
-                spark, f"{path.rstrip('/')}/_claims/name={name}/version={version}", run_id):
-            version += 1
+    version = _claim_version(spark, path, name, run_id)
     target = f"{_model_dir(path, name)}/version={version}"
     if not is_complete(spark, target):
         coefficients.withColumn("run_id", F.lit(run_id)).write.mode("overwrite").parquet(target)
     return version
 
 
+def register_models(spark: SparkSession, coefficients: DataFrame, path: str, name: str, run_col: str) -> dict[str, int]:
+    """Store the models of several runs at once, each as a version of its own.
+
+    ``run_col`` holds the run ids; returns the version of each. The rules are
+    those of :func:`register_model`, but one Spark job writes all versions.
+    """
+    runs = sorted(r[0] for r in coefficients.select(run_col).distinct().collect())
+    versions = {run: _claim_version(spark, path, name, run) for run in runs}
+    folders = {run: f"{_model_dir(path, name)}/version={version}" for run, version in versions.items()}
+    new = [run for run in runs if not is_complete(spark, folders[run])]
+    if new:
+        table = F.broadcast(spark.createDataFrame([(run, versions[run]) for run in new], "run_id string, version int"))
+        replace_partitions(coefficients.withColumnRenamed(run_col, "run_id").join(table, "run_id"), _model_dir(path, name), ["version"])
+        for run in new:
+            _create_exclusive(spark, f"{folders[run]}/_SUCCESS", "")
+    return versions
+
+
 def read_model(spark: SparkSession, path: str, name: str, version: int | None = None) -> DataFrame:
     """Read one version of a model (the latest complete one by default).
 
@@ -253,36 +287,18 @@ def read_model(spark: SparkSession, path: str, name: str, version: int | None =
             .withColumn("version", F.col("version").cast("int")))
 
 
-# --- versioned tables ---------------------------------------------------
-# A versioned table is a folder of complete snapshots ``version=<n>`` and
-# commit markers ``_commits/<n>``. A snapshot counts only once its marker
-# exists, so readers never see a half-written version, and nothing is ever
-# deleted or renamed.
+# --- tables written in batches ---------------------------------------------
+# Each batch has a partition of its own, which a repeated batch replaces. What
+# counts now follows from the rows of all batches when the table is read.
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """The newest committed version of a versioned table, or None."""
-    names = list_children(spark, f"{path.rstrip('/')}/_commits")
-    versions = [int(n) for n in names if n.isdigit()]
-    return max(versions) if versions else None
+def write_batch(df: DataFrame, path: str, batch: str | int) -> None:
+    """Write one batch of the table at ``path``; no other batch is touched."""
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch}")
 
 
-def read_versioned(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The newest committed version of a versioned table (empty with ``schema``)."""
-    version = latest_version(spark, path)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/version={version}")
-
-
-def commit_version(spark: SparkSession, df: DataFrame, path: str, version: int) -> None:
-    """Write ``df`` as ``version``, then mark it committed.
-
-    Writing the same version again (a replayed batch) rewrites the same
-    content; a version that is already committed is left as it is.
-    """
-    base = path.rstrip("/")
-    if path_exists(spark, f"{base}/_commits/{version}"):
-        return
-    df.write.mode("overwrite").parquet(f"{base}/version={version}")
-    if not _create_exclusive(spark, f"{base}/_commits/{version}", str(version)):
-        raise RuntimeError(f"version {version} of {base} was committed by another writer")
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all batches with their ``batch``, none before the first one."""
+    whole = f"{schema}, batch string"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], whole)
+    return spark.read.schema(whole).parquet(path)

@@ -1,19 +1,14 @@
 """Continuous ingest of pump-price records with Structured Streaming.
 
-Records are read as a file stream with a declared schema. Two queries run
-on the same source, each with its own checkpoint:
-
-* a quarantine query appends records whose period label is null or
-  invalid to a Parquet sink (exactly once through the sink's log);
-* a stateful aggregate per (outlet, day) keeps the value in Spark's state
-  store and emits, in update mode, only the keys a micro-batch changed.
-  ``foreachBatch`` merges those rows into a versioned Parquet table.
-
-There is no watermark: a record is never dropped for arriving late, so the
-state holds one entry per outlet and day, the size of the table itself.
-The merge is monotone (a larger maximum, a later publication), so a batch
-replayed after a stop changes nothing, and progress resumes from the
-checkpoint without losing or double-counting records.
+Records are read as a file stream with a declared schema. Every micro-batch is
+reduced to one row per outlet and day and written as a partition of its own;
+records whose period label is null or invalid go to a quarantine table in the
+same way. The current rows are the largest price, or the latest publication, of
+all batches, and are taken when the table is read.
+
+So a batch costs what its own records cost, a record is never dropped for
+arriving late, and there is no state to keep. A batch that is repeated after a
+stop replaces its partition, and progress resumes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -22,28 +17,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from seriesflow.functions.dates import with_label_date
 from seriesflow.functions.numeric import nan_to_null
+from seriesflow.operators.records import quarantine_bad_labels
 from seriesflow.sources import schemas, store
 
 KEY = ["outlet_id", "date"]
-
-DAILY_MAX_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
-    {"name": "outlet_id", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "date", "type": "date", "nullable": True, "metadata": {}},
-    {"name": "Eu95", "type": "double", "nullable": True, "metadata": {}},
-]})
-
-LATEST_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
-    {"name": "outlet_id", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "date", "type": "date", "nullable": True, "metadata": {}},
-    {"name": "Eu95", "type": "double", "nullable": True, "metadata": {}},
-    {"name": "status", "type": "string", "nullable": True, "metadata": {}},
-    {"name": "published_at", "type": "timestamp_ntz", "nullable": True, "metadata": {}},
-    {"name": "ID", "type": "long", "nullable": True, "metadata": {}},
-]})
+DAILY_MAX = "outlet_id long, date date, Eu95 double"
+LATEST = "outlet_id long, date date, Eu95 double, status string, published_at timestamp_ntz, ID long"
+QUARANTINE = "ID long, outlet_id long, Perioden string, reason string"
 
 
 def read_record_stream(spark: SparkSession, folder: str, pattern: str = "*",
@@ -63,12 +46,11 @@ def labelled(records: DataFrame) -> DataFrame:
     return with_label_date(records)
 
 
-# --- merges of a batch into the stored table ------------------------------
+# --- what counts per outlet and day -----------------------------------------
 
-def merge_daily_max(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per key, the larger of the stored and the incoming daily maximum."""
-    return (current.unionByName(changes).groupBy(*KEY).agg(F.max("Eu95").alias("Eu95"))
-            .select(*KEY, "Eu95"))
+def daily_max(rows: DataFrame) -> DataFrame:
+    """Per key, the largest price."""
+    return rows.groupBy(*KEY).agg(F.max("Eu95").alias("Eu95"))
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
@@ -78,107 +60,60 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
             .select(*KEY, "best.Eu95", "best.status", "best.published_at", "best.ID"))
 
 
-def merge_latest(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert: a new key is inserted; a stored row is replaced only by a
-    record with a greater publication time, or an equal one and a greater
-    ID; merging the same rows again changes nothing."""
-    cols = ["outlet_id", "date", "Eu95", "status", "published_at", "ID"]
-    return latest_per_key(current.select(*cols).unionByName(changes.select(*cols)))
+def read_daily_max(spark: SparkSession, table: str) -> DataFrame:
+    """Each outlet's largest price per day, over all batches so far."""
+    return daily_max(store.read_batches(spark, table, DAILY_MAX))
 
 
-def upsert_into(spark: SparkSession, table: str, schema: StructType,
-                merge: Callable[[DataFrame, DataFrame], DataFrame], changes: DataFrame) -> None:
-    """Merge ``changes`` into the versioned table at ``table``.
+def read_latest(spark: SparkSession, table: str) -> DataFrame:
+    """The latest published record per outlet and day, over all batches so far."""
+    return latest_per_key(store.read_batches(spark, table, LATEST))
 
-    The merged table is written as the next version and then committed.
-    A rewrite costs one pass over the table; it is keyed, so Spark hashes
-    both sides on (outlet, day) and the merge is a local aggregate.
-    """
-    current = store.read_versioned(spark, table, schema)
-    version = (store.latest_version(spark, table) or 0) + 1
-    store.commit_version(spark, merge(current, changes), table, version)
 
+def _add(records: DataFrame, reduce: Callable[[DataFrame], DataFrame], table: str, quarantine: str, batch: str | int) -> None:
+    dated = labelled(records).where(F.col("date").isNotNull()).withColumn("Eu95", nan_to_null("BenzineEuro95_1"))
+    store.write_batch(reduce(dated), table, batch)
+    store.write_batch(quarantine_bad_labels(records), quarantine, batch)
 
-# --- streaming jobs -------------------------------------------------------
 
-def _quarantine_query(records: DataFrame, sink: str, checkpoint: str):
-    bad = (labelled(records).where(F.col("date").isNull())
-           .select("ID", "outlet_id", "Perioden",
-                   F.when(F.col("Perioden").isNull(), F.lit("null"))
-                    .otherwise(F.lit("unparseable")).alias("reason")))
-    return (bad.writeStream.format("parquet").option("path", sink)
-            .option("checkpointLocation", checkpoint).outputMode("append").start())
+# --- jobs -------------------------------------------------------------------
 
+def _stream(spark: SparkSession, source: str, reduce: Callable[[DataFrame], DataFrame], table: str, quarantine: str,
+            checkpoint: str, until_done: bool, pattern: str):
+    def add(batch: DataFrame, batch_id: int) -> None:
+        _add(batch, reduce, table, quarantine, batch_id)
 
-def _run(queries) -> None:
+    query = (read_record_stream(spark, source, pattern).writeStream.foreachBatch(add)
+             .option("checkpointLocation", checkpoint).start())
+    if not until_done:
+        return query
     try:
-        for q in queries:
-            q.processAllAvailable()
+        query.processAllAvailable()
     finally:
-        for q in queries:
-            q.stop()
+        query.stop()
 
 
 def stream_daily_max(spark: SparkSession, source: str, table: str, quarantine: str,
-                     checkpoints: str, until_done: bool = True, pattern: str = "*"):
+                     checkpoint: str, until_done: bool = True, pattern: str = "*"):
     """Keep each outlet's daily maximum price current from a record stream.
 
-    Returns the started queries, or runs them until the available input is
-    processed and stops them when ``until_done`` is set.
+    Returns the started query, or runs it until the available input is
+    processed and stops it when ``until_done`` is set.
     """
-    records = read_record_stream(spark, source, pattern)
-    good = labelled(records).where(F.col("date").isNotNull())
-    daily = (good.groupBy(*KEY).agg(F.max(nan_to_null("BenzineEuro95_1")).alias("Eu95")))
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_into(batch.sparkSession, table, DAILY_MAX_SCHEMA, merge_daily_max,
-                    batch.select(*KEY, "Eu95"))
-
-    main = (daily.writeStream.outputMode("update").foreachBatch(merge_batch)
-            .option("checkpointLocation", f"{checkpoints}/daily").start())
-    side = _quarantine_query(records, quarantine, f"{checkpoints}/quarantine")
-    if until_done:
-        _run([main, side])
-        return None
-    return [main, side]
+    return _stream(spark, source, daily_max, table, quarantine, checkpoint, until_done, pattern)
 
 
 def stream_latest_revision(spark: SparkSession, source: str, table: str, quarantine: str,
-                           checkpoints: str, until_done: bool = True, pattern: str = "*"):
+                           checkpoint: str, until_done: bool = True, pattern: str = "*"):
     """Keep the latest published record per outlet and day from a record stream."""
-    records = read_record_stream(spark, source, pattern)
-    good = (labelled(records).where(F.col("date").isNotNull())
-            .withColumn("Eu95", nan_to_null("BenzineEuro95_1")))
-    latest = latest_per_key(good)
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_into(batch.sparkSession, table, LATEST_SCHEMA, merge_latest, batch)
-
-    main = (latest.writeStream.outputMode("update").foreachBatch(merge_batch)
-            .option("checkpointLocation", f"{checkpoints}/latest").start())
-    side = _quarantine_query(records, quarantine, f"{checkpoints}/quarantine")
-    if until_done:
-        _run([main, side])
-        return None
-    return [main, side]
+    return _stream(spark, source, latest_per_key, table, quarantine, checkpoint, until_done, pattern)
 
 
-def upsert_records(spark: SparkSession, records: DataFrame, table: str, quarantine: str) -> DataFrame:
-    """Merge a batch of landed records into the observations table.
+def upsert_records(spark: SparkSession, records: DataFrame, table: str, quarantine: str, batch: str) -> DataFrame:
+    """Merge landed records into the observations table as batch ``batch``.
 
-    Same rules as :func:`stream_latest_revision`; idempotent when rerun on
-    the same input. Invalid labels are appended to
-    ``quarantine`` once; those of earlier batches stay.
+    Same rules as :func:`stream_latest_revision`. A batch merged again replaces
+    itself, and records that came before in another batch change nothing.
     """
-    tagged = labelled(records)
-    bad = (tagged.where(F.col("date").isNull())
-           .select("ID", "outlet_id", "Perioden",
-                   F.when(F.col("Perioden").isNull(), F.lit("null"))
-                    .otherwise(F.lit("unparseable")).alias("reason")))
-    if store.is_complete(spark, quarantine):
-        bad = bad.subtract(spark.read.parquet(quarantine))
-    bad.distinct().write.mode("append").parquet(quarantine)
-    good = (tagged.where(F.col("date").isNotNull())
-            .withColumn("Eu95", nan_to_null("BenzineEuro95_1")))
-    upsert_into(spark, table, LATEST_SCHEMA, merge_latest, latest_per_key(good))
-    return store.read_versioned(spark, table, LATEST_SCHEMA)
+    _add(records, latest_per_key, table, quarantine, batch)
+    return read_latest(spark, table)

@@ -37,11 +37,19 @@ def test_snapshot_is_reused_until_refreshed(spark, scratch):
     assert (first, again, fresh) == (3, 3, 5)
 
 
-def test_versioned_table(spark, scratch):
-    path = os.path.join(scratch, "vt")
-    assert store.latest_version(spark, path) is None
-    store.commit_version(spark, spark.range(2), path, 1)
-    store.commit_version(spark, spark.range(4), path, 2)
-    store.commit_version(spark, spark.range(9), path, 2)          # committed versions stay as they are
-    assert store.latest_version(spark, path) == 2
-    assert store.read_versioned(spark, path, "id long").count() == 4
+def test_a_repeated_batch_replaces_itself(spark, scratch):
+    path = os.path.join(scratch, "batches")
+    assert store.read_batches(spark, path, "id long").count() == 0
+    store.write_batch(spark.range(2), path, 0)
+    store.write_batch(spark.range(9), path, 1)
+    store.write_batch(spark.range(4), path, 1)
+    assert sorted((r.batch, r.id) for r in store.read_batches(spark, path, "id long").collect()) == [
+        ("0", 0), ("0", 1), ("1", 0), ("1", 1), ("1", 2), ("1", 3)]
+
+
+def test_models_of_several_runs(spark, scratch):
+    coefs = spark.createDataFrame([("b", 1, 2.0), ("a", 1, 1.0), ("a", 2, 3.0)], "run string, outlet_id long, coef double")
+    assert store.register_models(spark, coefs, scratch, "m", "run") == {"a": 1, "b": 2}
+    assert store.register_models(spark, coefs.withColumn("coef", F.lit(9.0)), scratch, "m", "run") == {"a": 1, "b": 2}
+    assert store.register_model(spark, coefs.drop("run"), scratch, "m", "c") == 3
+    assert sorted((r.outlet_id, r.coef) for r in store.read_model(spark, scratch, "m", 1).collect()) == [(1, 1.0), (2, 3.0)]

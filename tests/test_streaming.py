@@ -4,7 +4,6 @@ import os
 from pyspark.sql import functions as F
 
 from seriesflow.sources import schemas
-from seriesflow.sources.store import read_versioned
 from seriesflow.streaming import observations as obs
 
 T = dt.datetime
@@ -31,16 +30,17 @@ def test_stream_restart_matches_batch(spark, scratch):
     table, quarantine, ck = f"{base}/table", f"{base}/quarantine", f"{base}/ck"
     records(spark, part1).write.parquet(os.path.join(src, "part1"))
     obs.stream_daily_max(spark, src + "/part1", table, quarantine, ck)
-    first = {(r.outlet_id, r.date): r.Eu95 for r in read_versioned(spark, table, obs.DAILY_MAX_SCHEMA).collect()}
+    first = {(r.outlet_id, r.date): r.Eu95 for r in obs.read_daily_max(spark, table).collect()}
     assert first == {(10, dt.date(2023, 1, 1)): 1.5, (11, dt.date(2023, 1, 2)): 1.7}
     # The second delivery lands beside the first; the restarted stream
     # resumes from its checkpoint and only reads the new file.
     records(spark, part2).write.mode("append").parquet(os.path.join(src, "part1"))
     obs.stream_daily_max(spark, src + "/part1", table, quarantine, ck)
-    final = {(r.outlet_id, r.date): r.Eu95 for r in read_versioned(spark, table, obs.DAILY_MAX_SCHEMA).collect()}
+    final = {(r.outlet_id, r.date): r.Eu95 for r in obs.read_daily_max(spark, table).collect()}
     assert final == {(10, dt.date(2023, 1, 1)): 1.6, (11, dt.date(2023, 1, 2)): 1.7}
     bad = spark.read.parquet(quarantine).orderBy("ID").collect()
     assert [(r.ID, r.reason) for r in bad] == [(4, "unparseable"), (5, "null")]
+    assert sorted(n for n in os.listdir(table) if not n.startswith(".")) == ["batch=0", "batch=1"]
 
 
 def test_upsert_is_idempotent_and_order_free(spark, scratch):
@@ -50,14 +50,14 @@ def test_upsert_is_idempotent_and_order_free(spark, scratch):
             (4, 11, "2023 maandag 2 januari", 1.7, T(2023, 1, 3))]
     all_rows = records(spark, rows)
     table = os.path.join(scratch, "obs")
-    obs.upsert_records(spark, records(spark, rows[2:]), table, os.path.join(scratch, "q1"))
-    obs.upsert_records(spark, all_rows, table, os.path.join(scratch, "q2"))
-    once = sorted(read_versioned(spark, table, obs.LATEST_SCHEMA).collect())
-    obs.upsert_records(spark, all_rows, table, os.path.join(scratch, "q3"))
-    twice = sorted(read_versioned(spark, table, obs.LATEST_SCHEMA).collect())
+    obs.upsert_records(spark, records(spark, rows[2:]), table, os.path.join(scratch, "q1"), "late")
+    obs.upsert_records(spark, all_rows, table, os.path.join(scratch, "q1"), "all")
+    once = sorted(obs.read_latest(spark, table).collect())
+    obs.upsert_records(spark, all_rows, table, os.path.join(scratch, "q1"), "all")
+    twice = sorted(obs.read_latest(spark, table).collect())
     assert once == twice
     got = {(r.outlet_id, r.ID, r.Eu95) for r in once}
     assert got == {(10, 3, None), (11, 4, 1.7)}
     fresh = os.path.join(scratch, "obs2")
-    direct = sorted(obs.upsert_records(spark, all_rows, fresh, os.path.join(scratch, "q4")).collect())
+    direct = sorted(obs.upsert_records(spark, all_rows, fresh, os.path.join(scratch, "q4"), "all").collect())
     assert direct == once
