@@ -120,17 +120,19 @@ def forecast_overlay(spark: SparkSession, data_dir: str, start: dt.date = dt.dat
     """The table behind the forecast chart: actuals, fold and test predictions, crude."""
     ctx = _ctx(spark, data_dir)
     complete = _stored_complete(ctx)
-    obs = clean_pump_records(ctx.pump())
-    actual = ds.target_daily(obs, "Eu95").select(*KEYS, "date", F.col("Eu95").alias("actual"))
+    actual = ds.target_daily(clean_pump_records(ctx.pump()), "Eu95").select(*KEYS, "date", F.col("Eu95").alias("actual"))
     preds, _ = _cv(ctx, EXPLORATORY, complete)
     cv = preds.select(*KEYS, "date", F.col("prediction").alias("cv_prediction"))
     test = exploratory_forecast(ctx, complete).select(*KEYS, "date", F.col("prediction").alias("test_prediction"))
-    oil = (ds.outlet_complete_series(obs, ctx.outlets(), ctx.crude(), ctx.rates(), "Eu95", KEYS, drop=False)
-           .select(*KEYS, "date", F.col("Oil").alias("oil")))
-    # Outlets without a record have a crude series all the same.
-    untracked = ds.outlet_series_pairs(ctx.outlets()).join(actual.select(*KEYS).distinct(), KEYS, "left_anti")
+    # An outlet's crude series is that of its pair; it repeats the last quote as
+    # long as the outlet still reports.
+    pairs = ds.outlet_series_pairs(ctx.outlets())
     crude = ds.covariate_daily(ds.convert_quotes(ctx.crude(), ctx.rates(), ds.covariate_pairs(ctx.outlets())))
-    oil = oil.union(untracked.join(crude, ds.PAIR).select(*KEYS, "date", F.col("Oil").alias("oil")))
+    quoted = crude.groupBy(*ds.PAIR).agg(F.max("date").alias("quoted"), F.max_by("Oil", "date").alias("oil"))
+    ends = actual.groupBy(*KEYS).agg(F.max("date").alias("reported")).join(pairs, KEYS).join(quoted, ds.PAIR)
+    carried = ends.where("reported > quoted").select(
+        *KEYS, F.explode(F.sequence(F.date_add("quoted", 1), "reported")).alias("date"), "oil")
+    oil = pairs.join(crude, ds.PAIR).select(*KEYS, "date", F.col("Oil").alias("oil")).union(carried)
     on = [*KEYS, "date"]
     in_range = F.col("date").between(F.lit(start), F.lit(end))
     joined = (actual.where(in_range).join(cv.where(in_range), on, "full")
