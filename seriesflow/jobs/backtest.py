@@ -31,7 +31,7 @@ def _ctx(spark: SparkSession, data_dir: str) -> JobContext:
     return JobContext(spark, data_dir)
 
 
-def _stored_complete(ctx: JobContext, settings: ForecastSettings = PRODUCTION) -> DataFrame:
+def stored_complete(ctx: JobContext, settings: ForecastSettings = PRODUCTION) -> DataFrame:
     """The complete daily table from the first training date on, with the days
     before it that its features need; written once so that several plans reuse it."""
     return ctx.stored(fj.complete(ctx, settings, ds.dataset_bounds(settings, AS_OF)), "complete_series", settings.target)
@@ -52,7 +52,7 @@ def _cv(ctx: JobContext, settings: ForecastSettings = EXPLORATORY, complete: Dat
 def cross_validation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold expanding-window backtest per outlet; stores predictions and scores."""
     ctx = _ctx(spark, data_dir)
-    preds, scores = _cv(ctx, EXPLORATORY, _stored_complete(ctx))
+    preds, scores = _cv(ctx, EXPLORATORY, stored_complete(ctx))
     ctx.stored(preds, "backtest", "fold_predictions")
     return ctx.stored(scores, "backtest", "fold_scores")
 
@@ -92,7 +92,7 @@ def backtest_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def horizon_sweep_backtest(spark: SparkSession, data_dir: str, horizons: tuple[int, ...] = (7, 14)) -> DataFrame:
     """Cross-validated error per outlet at each forecast horizon."""
     ctx = _ctx(spark, data_dir)
-    complete = _stored_complete(ctx)
+    complete = stored_complete(ctx)
     parts = []
     for h in horizons:
         settings = EXPLORATORY.with_(predict=h)
@@ -119,7 +119,7 @@ def forecast_overlay(spark: SparkSession, data_dir: str, start: dt.date = dt.dat
                      end: dt.date = dt.date(2024, 6, 23)) -> DataFrame:
     """The table behind the forecast chart: actuals, fold and test predictions, crude."""
     ctx = _ctx(spark, data_dir)
-    complete = _stored_complete(ctx)
+    complete = stored_complete(ctx)
     actual = ds.target_daily(clean_pump_records(ctx.pump()), "Eu95").select(*KEYS, "date", F.col("Eu95").alias("actual"))
     preds, _ = _cv(ctx, EXPLORATORY, complete)
     cv = preds.select(*KEYS, "date", F.col("prediction").alias("cv_prediction"))
@@ -144,23 +144,23 @@ def forecast_overlay(spark: SparkSession, data_dir: str, start: dt.date = dt.dat
     return joined.where(any_value).select(*on, *values)
 
 
-def _run_dates(first: dt.date = FIRST_RUN, last: dt.date = LAST_RUN) -> list[dt.date]:
+def weekly_run_dates(first: dt.date = FIRST_RUN, last: dt.date = LAST_RUN) -> list[dt.date]:
     return sundays(first, last)
 
 
 def weekly_backtest_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout scores of every weekly run of the first half of 2024, all data visible."""
     ctx = _ctx(spark, data_dir)
-    feats = ds.lag_features(_stored_complete(ctx), KEYS, PRODUCTION)
-    out = bt.weekly_scores(feats, KEYS, PRODUCTION, _run_dates(), spark)
+    feats = ds.lag_features(stored_complete(ctx), KEYS, PRODUCTION)
+    out = bt.weekly_scores(feats, KEYS, PRODUCTION, weekly_run_dates(), spark)
     return ctx.stored(out, "backtest", "weekly_history")
 
 
 def model_coefficient_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of every weekly refit and their change from the previous week."""
     ctx = _ctx(spark, data_dir)
-    runs = _run_dates()
-    feats = ds.lag_features(_stored_complete(ctx), KEYS, PRODUCTION)
+    runs = weekly_run_dates()
+    feats = ds.lag_features(stored_complete(ctx), KEYS, PRODUCTION)
     models = bt.rolling_origin_models(feats, KEYS, PRODUCTION, runs)
     coefs = coefficients_long(models, PRODUCTION.features, KEYS + ["run"])
     w = Window.partitionBy(*KEYS, "feature").orderBy("run")
@@ -178,9 +178,9 @@ def champion_model_history(spark: SparkSession, data_dir: str, run_id: str | Non
     Every weekly model becomes a version of 'weekly-challenger'; the version in
     service after each week is stored per outlet.
     """
-    ctx, runs = _ctx(spark, data_dir), _run_dates()
+    ctx, runs = _ctx(spark, data_dir), weekly_run_dates()
     run_id = run_id or uuid.uuid4().hex
-    feats = ctx.stored(ds.lag_features(_stored_complete(ctx), KEYS, PRODUCTION), "backtest", "weekly_features")
+    feats = ctx.stored(ds.lag_features(stored_complete(ctx), KEYS, PRODUCTION), "backtest", "weekly_features")
     models = ctx.stored(bt.rolling_origin_models(feats, KEYS, PRODUCTION, runs), "backtest", "weekly_models")
     dates = bt.run_dates_table(spark, runs)
     coefs = coefficients_long(models, PRODUCTION.features, [*KEYS, "run"]).join(F.broadcast(dates), "run")
@@ -207,5 +207,5 @@ def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly replays that see only the records already published on each run date."""
     ctx = _ctx(spark, data_dir)
     features = replay.replay_features(
-        published_price_history(spark, data_dir), ctx.outlets(), ctx.crude(), ctx.rates(), PRODUCTION, _run_dates())
-    return bt.weekly_scores(ctx.stored(features, "backtest", "point_in_time"), KEYS, PRODUCTION, _run_dates(), spark)
+        published_price_history(spark, data_dir), ctx.outlets(), ctx.crude(), ctx.rates(), PRODUCTION, weekly_run_dates())
+    return bt.weekly_scores(ctx.stored(features, "backtest", "point_in_time"), KEYS, PRODUCTION, weekly_run_dates(), spark)

@@ -213,6 +213,37 @@ def _described_coefficients(models: DataFrame, settings: ForecastSettings) -> Da
         *KEYS, "position", "feature", "coef", *(F.lit(value).alias(name) for name, value in _description(settings).items()))
 
 
+def _store_described(ctx: JobContext, path: str, name: str, settings: ForecastSettings, as_of: dt.date) -> None:
+    """Fit the models of ``settings`` and store them with the description, the
+    dates allowed for training and the rows used."""
+    train, _, _ = _train_test(ctx, as_of, settings)
+    models = ctx.stored(training.fit_models(train, KEYS, settings.features, settings.target), "fits")
+    dates = {"train_start": settings.first_training_date, "train_end": settings.holdout(as_of)["train_end"]}
+    rows = _described_coefficients(models, settings).join(models.select(*KEYS, F.col("n").alias("n_train")), KEYS)
+    store.register_model(ctx.spark, rows.withColumns({c: F.lit(d) for c, d in dates.items()}), path, name, uuid.uuid4().hex)
+
+
+def list_models(spark: SparkSession, path: str) -> DataFrame:
+    """One row per stored model name and version, with what it was trained for."""
+    first = F.col("position") == 0
+    described = ["target", "horizon", "short_lag", "train_start", "train_end"]
+    versions = (spark.read.option("mergeSchema", True).parquet(path).groupBy(F.col("name").cast("string"), F.col("version").cast("int"))
+                .agg(*(F.first(c).alias(c) for c in described), F.array_sort(F.collect_set(F.struct("position", "feature"))).alias("features"),
+                     F.count_if(first).alias("outlets"), F.sum(F.when(first, F.col("n_train"))).alias("n_train")))
+    return versions.select("name", "version", "target", "horizon", F.array(F.col("horizon"), F.col("horizon") + F.col("short_lag")).alias("lags"),
+                           F.col("features.feature").alias("features"), "train_start", "train_end", "outlets", "n_train")
+
+
+def model_version_catalogue(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Store the production, the exploratory and the diesel model in a new
+    store, and list it."""
+    ctx = _ctx(spark, data_dir)
+    path = ctx.path("catalogues", uuid.uuid4().hex)
+    for name, settings in (("production", PRODUCTION), ("notebook", EXPLORATORY), ("diesel", DIESEL)):
+        _store_described(ctx, path, name, settings, as_of)
+    return list_models(spark, path)
+
+
 def _check_description(stored: DataFrame, settings: ForecastSettings) -> None:
     """Raise if a stored model does not fit features made with ``settings``.
     A version stored without a description is judged by its features alone."""

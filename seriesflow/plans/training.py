@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.operators.metrics import regression_scores
-from seriesflow.operators.regression import complete_rows, fit_ols, predict
+from seriesflow.operators.regression import complete_rows, fit_ols, gram_sums, predict, solve_gram
 from seriesflow.plans.settings import PRODUCTION, ForecastSettings
 
 
@@ -43,6 +43,23 @@ def evaluate(train: DataFrame, test: DataFrame, keys: Sequence[str],
     return models, preds, metrics
 
 
+def fit_on_others(train: DataFrame, keys: Sequence[str], group: str, features: Sequence[str], target: str) -> DataFrame:
+    """(keys, donors, n, rank, coef): for each series, one model of all other
+    series in its group, every row weighing the same.
+
+    ``train`` has a row with null features for series without training rows.
+    Each series is summed once; its own sums are then taken off its group's.
+    """
+    keys, p = list(keys), len(features)
+    own = gram_sums(train, features, target, [group, *keys])
+    sums = [c for c in own.columns if c not in (group, *keys)]
+    whole = own.groupBy(group).agg(F.count(F.lit(1)).alias("__series"), *(F.sum(c).alias(f"__{c}") for c in sums))
+    both = train.select(group, *keys).distinct().join(own, [group, *keys], "left").join(whole, group)
+    others = both.select(*keys, (F.col("__series") - F.col("n").isNotNull().cast("int")).alias("donors"),
+                         *((F.col(f"__{c}") - F.coalesce(c, F.lit(0))).alias(c) for c in sums)).where("donors > 0")
+    return solve_gram(others, p, [*keys, "donors"]).drop("pinv")
+
+
 def fitted_values(train: DataFrame, models: DataFrame, keys: Sequence[str], features: Sequence[str],
                   target: str) -> DataFrame:
     """(keys, date, actual, fitted, residual) on the rows used by the fit."""
