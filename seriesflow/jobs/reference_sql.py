@@ -98,15 +98,73 @@ FROM (SELECT *, {_QUOTE_DAY} AS d FROM (SELECT *, {_STRIP.replace("@x", "Date")}
 WHERE d IS NOT NULL
 """
 
-ORACLE_SQL: dict[str, str] = {
-    "read_exchange_rates": READ_EXCHANGE_RATES,
-    "read_crude_quotes": READ_CRUDE_QUOTES,
-    "duplicate_record_report": DUPLICATE_RECORD_REPORT,
-    "orphan_pump_records": ORPHAN_PUMP_RECORDS,
-    "holdout_dates": HOLDOUT_DATES,
-    "parse_period_dates": PARSE_PERIOD_DATES,
-    "quarantine_bad_period_labels": QUARANTINE_BAD_PERIOD_LABELS,
-    "daily_max_resample": DAILY_MAX_RESAMPLE,
-    "late_publication_report": LATE_PUBLICATION_REPORT,
-    "revision_report": REVISION_REPORT,
-}
+# The rows of both quote exports under common names.
+_BOTH_EXPORTS = """
+both_exports AS (
+  SELECT 'crude_quotes' AS source, grade AS series, Date, Price FROM crude_quotes
+  UNION ALL SELECT 'fx_rates', currency, Date, Price FROM fx_rates)"""
+
+IMPORT_QUOTE_EXPORTS = f"""
+SELECT 'crude_quotes' AS source, grade AS series, date, price FROM ({READ_CRUDE_QUOTES})
+UNION ALL SELECT 'fx_rates', currency, date, rate FROM ({READ_EXCHANGE_RATES})
+"""
+
+QUOTE_DATE_FORMAT_AUDIT = f"""
+WITH {_BOTH_EXPORTS},
+read AS (SELECT *, {_QUOTE_DAY} IS NOT NULL AS readable, t = Date AS plain, t LIKE '%/%' AS us
+         FROM (SELECT *, {_STRIP.replace("@x", "Date")} AS t FROM both_exports))
+SELECT source, series, count(*) AS rows, count(*) FILTER (readable AND plain AND us) AS us_dates,
+       count(*) FILTER (readable AND plain AND NOT us) AS iso_dates, count(*) FILTER (readable AND NOT plain) AS padded,
+       count(*) FILTER (NOT readable) AS unreadable
+FROM read GROUP BY source, series
+"""
+
+QUOTE_VALUE_AUDIT = f"""
+WITH {_BOTH_EXPORTS},
+prices AS (SELECT source, series, count(*) FILTER (Price IS NULL) AS null_prices, count(*) FILTER (isnan(Price)) AS nan_prices,
+                  count(*) FILTER (Price = 0) AS zero_prices, count(*) AS n FROM both_exports GROUP BY ALL),
+different AS (SELECT 'crude_quotes' AS source, grade AS series, count(*) AS d FROM (SELECT DISTINCT * FROM crude_quotes) GROUP BY grade
+              UNION ALL SELECT 'fx_rates', currency, count(*) FROM (SELECT DISTINCT * FROM fx_rates) GROUP BY currency),
+repeated AS (SELECT source, series, count(*) AS r FROM (
+  SELECT source, series, date FROM ({IMPORT_QUOTE_EXPORTS}) GROUP BY ALL HAVING count(*) > 1) GROUP BY ALL)
+SELECT source, series, null_prices, nan_prices, zero_prices, n - d AS extra_copies, coalesce(r, 0) AS repeated_dates
+FROM prices JOIN different USING (source, series) LEFT JOIN repeated USING (source, series)
+"""
+
+OUTLETS_WITHOUT_COVARIATES = f"""
+WITH crude AS ({READ_CRUDE_QUOTES}), rates AS ({READ_EXCHANGE_RATES})
+SELECT outlet_id, CASE WHEN grade IS NULL THEN 'no grade' WHEN grade NOT IN (SELECT grade FROM crude) THEN 'no quotes'
+                       WHEN currency NOT IN (SELECT currency FROM rates) THEN 'no rates' ELSE 'no common dates' END AS reason
+FROM outlets o
+WHERE NOT EXISTS (SELECT 1 FROM crude c JOIN rates r ON c.date = r.date WHERE c.grade = o.grade AND r.currency = o.currency)
+"""
+
+SERIES_COVERAGE_REPORT = f"""
+WITH days AS (SELECT outlet_id, date, date - lag(date) OVER (PARTITION BY outlet_id ORDER BY date) - 1 AS gap
+              FROM ({DAILY_MAX_RESAMPLE}) WHERE Eu95 IS NOT NULL)
+SELECT outlet_id, min(date) AS first_date, max(date) AS last_date, max(date) - min(date) + 1 AS calendar_days,
+       count(*) AS observed_days, coalesce(max(gap), 0) AS longest_gap
+FROM days GROUP BY outlet_id
+"""
+
+DEDUPE_REDELIVERED_RECORDS = "SELECT DISTINCT * FROM pump_prices"
+
+PUBLISHED_PRICE_HISTORY = f"""
+WITH {_LABELLED},
+published AS (SELECT outlet_id, label_day AS date, CAST(published_at AS DATE) AS day,
+                     max(CASE WHEN isnan(BenzineEuro95_1) THEN NULL ELSE BenzineEuro95_1 END) AS price
+              FROM labelled WHERE label_day IS NOT NULL GROUP BY ALL),
+known AS (SELECT *, max(price) OVER (PARTITION BY outlet_id, date ORDER BY day) AS Eu95 FROM published)
+SELECT outlet_id, date, Eu95, min(day) AS valid_from,
+       lead(min(day)) OVER (PARTITION BY outlet_id, date ORDER BY min(day)) - 1 AS valid_to
+FROM known GROUP BY outlet_id, date, Eu95
+"""
+
+CORRECT_SHIFTED_PRICES = f"""
+WITH {_LABELLED},
+records AS (SELECT DISTINCT ID, outlet_id, label_day AS date, BenzineEuro95_1 AS Eu95 FROM labelled
+            WHERE label_day IS NOT NULL AND BenzineEuro95_1 IS NOT NULL AND NOT isnan(BenzineEuro95_1)),
+levels AS (SELECT *, median(Eu95) OVER (PARTITION BY outlet_id, date_trunc('month', date)) AS level FROM records)
+SELECT *, CASE WHEN Eu95 > level THEN Eu95 / 10 ELSE Eu95 * 10 END AS corrected FROM levels
+WHERE level > 0 AND (Eu95 / level BETWEEN 7 AND 14 OR Eu95 / level BETWEEN 1.0 / 14 AND 1.0 / 7)
+"""
