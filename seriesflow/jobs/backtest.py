@@ -156,6 +156,15 @@ def weekly_backtest_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ctx.stored(out, "backtest", "weekly_history")
 
 
+def weekly_forecasts(ctx: JobContext) -> DataFrame:
+    """(as_of, outlet_id, date, prediction): what every weekly run of the first
+    half of 2024 forecasts for its test days."""
+    runs = weekly_run_dates()
+    feats = ds.lag_features(stored_complete(ctx), KEYS, PRODUCTION)
+    made = bt.weekly_forecasts(feats, bt.rolling_origin_models(feats, KEYS, PRODUCTION, runs), KEYS, PRODUCTION, runs)
+    return made.join(F.broadcast(bt.run_dates_table(ctx.spark, runs)), "run").select("as_of", *KEYS, "date", "prediction")
+
+
 def model_coefficient_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of every weekly refit and their change from the previous week."""
     ctx = _ctx(spark, data_dir)

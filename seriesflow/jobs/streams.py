@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from seriesflow.jobs import backtest
 from seriesflow.jobs.context import JobContext
 from seriesflow.sources import store
 from seriesflow.streaming import observations as obs
@@ -39,3 +41,14 @@ def upsert_daily_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     # The batch is named by the state of the input, so a rerun replaces it.
     delivery = store.fingerprint(spark, ctx.raw.pump_prices)
     return obs.upsert_records(spark, ctx.pump(), f"{base}/table", f"{base}/quarantine", delivery)
+
+
+def stream_forecast_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the records against the weekly forecasts, and return the errors of
+    each run and outlet so far. The forecasts are made once and then kept."""
+    ctx = _ctx(spark, data_dir)
+    base = ctx.path("streams", "forecast_errors")
+    forecasts = store.cached_table(spark, f"{base}/forecasts", lambda: backtest.weekly_forecasts(ctx))
+    obs.stream_forecast_errors(spark, ctx.raw.pump_prices, F.broadcast(forecasts) if forecasts.count() <= 1_000_000 else forecasts,
+                               f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint")
+    return obs.read_forecast_errors(spark, f"{base}/table")

@@ -26,7 +26,7 @@ from seriesflow.sources import schemas, store
 KEY = ["outlet_id", "date"]
 DAILY_MAX = "outlet_id long, date date, Eu95 double"
 LATEST = "outlet_id long, date date, Eu95 double, status string, published_at timestamp_ntz, ID long"
-QUARANTINE = "ID long, outlet_id long, Perioden string, reason string"
+ERRORS = "as_of date, outlet_id long, ID long, error double, published_at timestamp_ntz"
 
 
 def read_record_stream(spark: SparkSession, folder: str, pattern: str = "*",
@@ -109,6 +109,27 @@ def stream_latest_revision(spark: SparkSession, source: str, table: str, quarant
     return _stream(spark, source, latest_per_key, table, quarantine, checkpoint, until_done, pattern)
 
 
+def stream_forecast_errors(spark: SparkSession, source: str, forecasts: DataFrame, table: str, quarantine: str,
+                           checkpoint: str, until_done: bool = True, pattern: str = "*"):
+    """Compare each price of a record stream with its ``forecasts`` (as_of,
+    outlet_id, date, prediction)."""
+    def compare(dated: DataFrame) -> DataFrame:
+        priced = dated.where("Eu95 is not null").dropDuplicates(["ID"])
+        return priced.join(forecasts, KEY).select(
+            "as_of", "outlet_id", "ID", F.abs(F.col("Eu95") - F.col("prediction")).alias("error"), "published_at")
+
+    return _stream(spark, source, compare, table, quarantine, checkpoint, until_done, pattern)
+
+
+def read_forecast_errors(spark: SparkSession, table: str, noise: float = 1e-9) -> DataFrame:
+    """(as_of, outlet_id, n, mae, worst, last_published) over all batches so far.
+    A record that came in several batches counts once."""
+    rows = store.read_batches(spark, table, ERRORS).dropDuplicates(["as_of", "outlet_id", "ID"])
+    found = rows.groupBy("as_of", "outlet_id").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("error").alias("mae"), F.max("error").alias("worst"), F.max("published_at").alias("last_published"))
+    return found.withColumns({c: F.when(F.col(c) < noise, 0.0).otherwise(F.col(c)) for c in ("mae", "worst")})
+
+
 def upsert_records(spark: SparkSession, records: DataFrame, table: str, quarantine: str, batch: str) -> DataFrame:
     """Merge landed records into the observations table as batch ``batch``.
 
