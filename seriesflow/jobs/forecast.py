@@ -491,7 +491,7 @@ def feature_builder(ctx: JobContext, settings: ForecastSettings = PRODUCTION):
 def refresh_feature_table(ctx: JobContext) -> DataFrame:
     """Bring the stored feature table up to date with the inputs of ``ctx``."""
     return refresh_features(ctx.spark, feature_builder(ctx), ctx.pump(), ctx.outlets(), ctx.crude_raw(),
-                            ctx.fx_raw(), ctx.path("feature_table"))
+                            ctx.fx_raw(), ctx.path("features"))
 
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

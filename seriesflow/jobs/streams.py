@@ -19,8 +19,8 @@ def stream_daily_max_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the records into the daily-maximum table, resuming from its checkpoint."""
     ctx = _ctx(spark, data_dir)
     base = ctx.path("streams", "daily_max")
-    table = f"{base}/table"
-    obs.stream_daily_max(spark, ctx.raw.pump_prices, table, f"{base}/quarantine", f"{base}/checkpoint")
+    table = f"{base}/batches"
+    obs.stream_daily_max(spark, ctx.raw.pump_prices, table, f"{base}/aside", f"{base}/checkpoint")
     return obs.read_daily_max(spark, table)
 
 
@@ -28,8 +28,8 @@ def stream_latest_revision_upsert(spark: SparkSession, data_dir: str) -> DataFra
     """Stream the records into the latest-revision table, resuming from its checkpoint."""
     ctx = _ctx(spark, data_dir)
     base = ctx.path("streams", "latest_revision")
-    table = f"{base}/table"
-    obs.stream_latest_revision(spark, ctx.raw.pump_prices, table, f"{base}/quarantine",
+    table = f"{base}/batches"
+    obs.stream_latest_revision(spark, ctx.raw.pump_prices, table, f"{base}/aside",
                                f"{base}/checkpoint")
     return obs.read_latest(spark, table)
 
@@ -40,7 +40,7 @@ def upsert_daily_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     base = ctx.path("observations")
     # The batch is named by the state of the input, so a rerun replaces it.
     delivery = store.fingerprint(spark, ctx.raw.pump_prices)
-    return obs.upsert_records(spark, ctx.pump(), f"{base}/table", f"{base}/quarantine", delivery)
+    return obs.upsert_records(spark, ctx.pump(), f"{base}/batches", f"{base}/aside", delivery)
 
 
 def stream_forecast_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,5 +50,5 @@ def stream_forecast_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     base = ctx.path("streams", "forecast_errors")
     forecasts = store.cached_table(spark, f"{base}/forecasts", lambda: backtest.weekly_forecasts(ctx))
     obs.stream_forecast_errors(spark, ctx.raw.pump_prices, F.broadcast(forecasts) if forecasts.count() <= 1_000_000 else forecasts,
-                               f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint")
-    return obs.read_forecast_errors(spark, f"{base}/table")
+                               f"{base}/batches", f"{base}/aside", f"{base}/checkpoint")
+    return obs.read_forecast_errors(spark, f"{base}/batches")
