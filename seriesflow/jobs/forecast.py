@@ -305,7 +305,7 @@ def log_run_metrics(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
                     run_id: str | None = None, experiment: str = EXPERIMENT) -> DataFrame:
     """Holdout metrics of one run in long form, appended once per run_id."""
     ctx = _ctx(spark, data_dir)
-    run_id = run_id or f"weekly-{as_of.isoformat()}"
+    run_id = run_id or f"metrics-{uuid.uuid4().hex[:12]}"
     train, test, _ = _train_test(ctx, as_of, PRODUCTION)
     _, _, metrics = training.evaluate(train, test, KEYS, PRODUCTION)
     store.log_metrics(metrics, ctx.path("metrics"), experiment, run_id, KEYS)
@@ -357,7 +357,7 @@ def score_report(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
                  run_time: dt.datetime = RUN_TIME, data_label: str | None = None) -> DataFrame:
     """Per outlet score summary of a run, rounded to 3 places, with its run time."""
     ctx = _ctx(spark, data_dir)
-    run_id = run_id or f"report-{as_of.isoformat()}"
+    run_id = run_id or f"report-{uuid.uuid4().hex[:12]}"
     train, test, path = _train_test(ctx, as_of, PRODUCTION)
     _, _, metrics = training.evaluate(train, test, KEYS, PRODUCTION)
     report = build_report(metrics, KEYS, experiment, model_name, data_label or _label(path), run_time)

@@ -38,8 +38,10 @@ def upsert_daily_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed records into the stored observations table."""
     ctx = _ctx(spark, data_dir)
     base = ctx.path("observations")
-    # The batch is named by the state of the input, so a rerun replaces it.
+    # A batch is named by the state of the input, which is merged only once.
     delivery = store.fingerprint(spark, ctx.raw.pump_prices)
+    if store.is_complete(spark, f"{base}/batches/batch={delivery}"):
+        return obs.read_latest(spark, f"{base}/batches")
     return obs.upsert_records(spark, ctx.pump(), f"{base}/batches", f"{base}/aside", delivery)
 
 
