@@ -1,7 +1,6 @@
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from seriesflow.operators.metrics import cv_summary, regression_scores
 from seriesflow.operators.regression import fit_ols, predict

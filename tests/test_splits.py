@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from seriesflow.operators.splits import split_train_test, time_series_folds
 

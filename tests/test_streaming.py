@@ -1,7 +1,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from seriesflow.sources import schemas
 from seriesflow.streaming import observations as obs
