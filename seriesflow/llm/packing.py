@@ -23,6 +23,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from seriesflow.llm.common import rank_in_groups, text_or_empty
 
@@ -30,6 +31,8 @@ from seriesflow.llm.common import rank_in_groups, text_or_empty
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words kept with their tokens; the store is emptied when it is full.
 CACHED_WORDS = 500_000
+#: Bits for the rank of a piece among those of its length; the length is above.
+RANK_BITS = 48
 #: Marks that a word's letters and digits never merge with.
 MARKS = ".,;:!?#*$%&|<>()-"
 
@@ -181,22 +184,22 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     for length, n in pieces.groupBy("length").count().collect():
         counts[length] = n
     plan = plan_sequences(counts)
-    by_length = {length: part.reset_index(drop=True) for length, part in plan.groupby("length")}
+    steps = {name: column.to_numpy(np.int64) for name, column in plan.sort_values(["length", "rank"]).items()}
+    keys = (steps["length"] << RANK_BITS) + steps["rank"]
+    names = pieces.columns
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for length, rows in batch.groupby("length"):
-                steps = by_length[length]
-                step = steps.iloc[np.searchsorted(steps["rank"], rows["_rank"], "right") - 1].reset_index(drop=True)
-                rows = rows.reset_index(drop=True)
-                at = rows["_rank"] - step["rank"]
-                yield rows.drop(columns="_rank").assign(
-                    sequence_id=step["sequence"] + at // step["each"],
-                    offset=step["offset"] + at % step["each"] * length)
-
-    ranked = rank_in_groups(pieces.withColumn("_key", F.xxhash64("doc_id", "piece")), "length", "_key", "_rank").drop("_key")
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
-    return ranked.mapInPandas(place, schema)
+            length, rank = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("length", "_rank"))
+            step = np.searchsorted(keys, (length << RANK_BITS) + rank, "right") - 1
+            at, each = rank - steps["rank"][step], steps["each"][step]
+            added = steps["sequence"][step] + at // each, steps["offset"][step] + at % each * length
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in names), *map(pa.array, added)], [*names, "sequence_id", "offset"])
+
+    ranked = rank_in_groups(pieces.withColumn("_key", F.xxhash64(*names)), "length", "_key", "_rank").drop("_key")
+    schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    return ranked.mapInArrow(place, schema)
 
 
 def default_vocabulary() -> str:
