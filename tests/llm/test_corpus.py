@@ -147,8 +147,8 @@ def test_repeated_paragraphs(docs, rows, empty):
     sets = {(i, k): {tuple(w[n:n + 5]) for n in range(len(w) - 4)} for i, k, w in lines}
     links = [(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     classes = components(sets, links)
-    want = {(*node, root[0]) for node, root in classes.items() if list(classes.values()).count(root) > 1}
-    got = paragraphs.repeated_paragraphs(docs).collect()
+    want = {(*node, root[0]) for node, root in classes.items() if node != root}
+    got = paragraphs.repeated_paragraphs(docs, min_passage=10**6).collect()
     assert {(r.doc_id, r.paragraph, r.kept_doc_id) for r in got} == want
     assert paragraphs.repeated_paragraphs(empty).count() == 0
 
@@ -157,7 +157,32 @@ def test_short_paragraphs_repeat(spark):
     lines = ["one two three four five", "a line of eight words that comes again", "only four words here"]
     rows = [(k, "\n".join([f"text {k} begins with words of its own", *lines])) for k in range(3)]
     got = paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {(r.doc_id, r.paragraph, r.kept) for r in got} == {(k, p, k == 0) for k in range(3) for p in (1, 2)}
+    assert {(r.doc_id, r.paragraph, r.kept_doc_id) for r in got} == {(k, p, 0) for k in (1, 2) for p in (1, 2)}
+
+
+def test_passages_inside_other_paragraphs(spark):
+    draw = random.Random(9)
+    passages = [prose(draw, 60) for _ in range(40)]
+    rows = [(100 * k + n, f"{prose(draw, 70 + n)} {passage} {prose(draw, 40)}") for k, passage in enumerate(passages) for n in range(3)]
+    rows += [(9000, None), (None, rows[0][1]), (9001, prose(draw, 30)), (9001, "same id\n" + prose(draw, 300))]
+    got = paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = dict(rows)
+    for r in got:
+        stretch = " ".join(texts[r.doc_id].split()[r.first_word:r.first_word + r.n_words])
+        assert stretch in passages[r.doc_id // 100] and r.kept_doc_id < r.doc_id and r.kept_doc_id // 100 == r.doc_id // 100
+    assert len({r.doc_id for r in got}) >= 0.9 * 80
+
+
+def test_edited_copies_of_a_paragraph_meet_few_others(spark):
+    """Copies that are too far from their original are not compared with each other."""
+    draw = random.Random(10)
+    words = prose(draw, 30).split()
+    edited = [" ".join([*words[:k % 20 + 5], f"edit{k}", *words[k % 20 + 6:]]) for k in range(300)]
+    sets = [(k, paragraphs.shingles(text.split(), 5).astype(np.int64).tolist()) for k, text in enumerate(edited)]
+    sets = spark.createDataFrame(sets, "hash long, words array<long>")
+    apart = sets.selectExpr("1L as value", "hash as a", "hash as a_group")
+    others = sets.selectExpr("1L as value", "hash as b", "hash as b_group", "-1L as hub")
+    assert paragraphs._possible_pairs(apart, others, sets, 0.8).count() == 0
 
 
 def test_quality_rules(docs, rows, empty):
@@ -254,6 +279,15 @@ def test_leaks(spark, docs, empty):
     assert decontamination.find_leaks(empty, benchmark).count() == 0
 
 
+def test_short_items_and_scripts_without_blanks(spark):
+    # invented texts; the last one holds only a part of item 3
+    items = [(1, "Two words"), (2, "single"), (3, "北京是中国的首都吗"), (4, "กรุงเทพเป็นเมืองหลวง")]
+    rows = [(1, "here are two words in a row"), (2, "two other words"), (3, "A single, word"), (4, "问：北京是中国的首都吗？答：是"),
+            (5, "ตอบ กรุงเทพเป็นเมืองหลวงของไทย"), (6, "上海是中国的城市")]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.item_words) for r in found.collect()} == {(1, 1, 2), (3, 2, 1), (4, 3, 9), (5, 4, len(items[3][1]))}
+
+
 def test_nearest_examples_are_exact():
     draw = np.random.default_rng(9)
     vectors = [(np.sort(draw.choice(30, 4, replace=False)), draw.random(4)) for _ in range(500)]
@@ -288,6 +322,29 @@ def test_training_reads_every_passage(spark, monkeypatch):
     assert sorted(read) == [1, 100]
 
 
+def test_large_and_null_ids_stay_exact_in_packing(spark):
+    ids = [None, None, 2**60 + 1, 2**60 + 2, 2**60 + 3]
+    pieces = spark.createDataFrame([(i, 0, 0, 10 + k % 2, k) for k, i in enumerate(ids)],
+                                   "doc_id long, piece int, start long, length long, ids_crc32 long").coalesce(1)
+    placed = packing.pack(pieces, capacity=32).collect()
+    assert sorted((r.doc_id or 0) for r in placed) == sorted(i or 0 for i in ids)
+    assert len({(r.sequence_id, r.offset) for r in placed}) == 5
+
+
+def test_rows_without_an_id_of_their_own_are_rejected(spark, data_root):
+    """Null and repeated ids: one of four equal texts stays, and leaks go."""
+    folder = os.path.join(data_root, "sf0.001")
+    item = spark.read.parquet(f"{folder}/benchmark.parquet").first().text
+    text = prose(random.Random(4), 80)
+    docs = spark.createDataFrame([(i, text) for i in (1, 1, None, 5)] + [(None, item), (None, "another text of a few words")], "doc_id long, text string")
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+    assert [r.text for r in once.collect()].count(text) == 1 and once.count() == 3
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, folder)
+    assert clean.count() == 5 and item not in {r.text for r in clean.collect()}
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        assert stage(spark, docs.limit(0), folder).count() == 0
+
+
 def test_stages_return_the_columns_of_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("component_id", F.lit("clash"))
