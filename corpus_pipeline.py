@@ -18,23 +18,45 @@ from seriesflow.llm import decontamination, packing, repeats, simhash, toxicity
 TOXIC = 0.5
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is not among the rejected ones. Rows with
-    a null id stay; rows that share an id go or stay together."""
-    ids = rejected.select(F.col("doc_id").alias("_rejected")).distinct()
-    return docs.join(ids, F.col("doc_id") == F.col("_rejected"), "left_anti")
+#: Benchmark items of fewer words stand in many documents by chance.
+LEAK_WORDS = 3
+#: Number of a row within a stage.
+ROW = "_stage_row"
+
+
+def _new_folder(spark: SparkSession, name: str) -> str:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+    return f"{shared}/{name}-{uuid.uuid4().hex}"
+
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row. Ids may be null or repeated,
+    so rows are rejected by this number; it is stored, as a lost task that runs
+    again could number its rows otherwise."""
+    folder = _new_folder(spark, "rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The numbered rows that are not among the rejected ones."""
+    return rows.join(rejected.select(ROW).distinct(), ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject documents that are likely toxic, judged by all labelled ones."""
     model = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), "toxic")
-    return _without(docs, toxicity.score(docs, model).where(F.col("score") >= TOXIC))
+    rows = _numbered(spark, docs)
+    return _without(rows, toxicity.score(rows, model, id_col=ROW).where(F.col("score") >= TOXIC))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    found = simhash.near_duplicates(docs, shingle=3, distance=3)
-    return _without(docs, found.where("doc_id <> component_id"))
+    """Keep the first document of each group of near duplicates."""
+    rows = _numbered(spark, docs)
+    found = simhash.near_duplicates(rows, shingle=3, distance=3, id_col=ROW)
+    return _without(rows, found.where(F.col(ROW) != F.col("component_id")))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +70,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject documents that hold a benchmark item, whole or edited."""
-    return _without(docs, decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    rows = _numbered(spark, docs)
+    leaks = decontamination.find_leaks(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=ROW)
+    return _without(rows, leaks.where(F.col("item_words") >= LEAK_WORDS))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,10 +92,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder. What a stage returns is
     stored under spark.checkpoint.dir and read again by the next."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
-    folder = f"{shared}/corpus-{uuid.uuid4().hex}"
+    folder = _new_folder(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
