@@ -14,6 +14,7 @@ from seriesflow.functions import (
     strip_whitespace,
     translate_period_label,
 )
+from seriesflow.operators.records import clean_pump_records
 
 
 def one_col(spark, values, expr, dtype="string"):
@@ -87,3 +88,10 @@ def test_holdout_fixtures(spark):
         assert tuple(r[1:]) == cases[r[0]]
         py = holdout_bounds_py(r[0])
         assert (py["begin"], py["train_end"], py["test_start"], py["test_end"]) == cases[r[0]]
+
+
+def test_a_label_is_parsed_once(spark):
+    records = spark.createDataFrame([(1, "2023 zondag 1 januari", 1.5, "x", None)],
+                                    "outlet_id long, Perioden string, BenzineEuro95_1 double, status string, published_at timestamp_ntz")
+    plan = clean_pump_records(records)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("RLIKE") == 1
