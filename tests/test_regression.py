@@ -62,3 +62,8 @@ def test_cv_summary_orders_and_rounds(spark):
     assert r.n_folds == 3
     assert r.scores == [0.1, round(0.2675, 3), round(0.2225, 3)]
     assert abs(r.mean_rmse - (0.1 + 0.2675 + 0.2225) / 3) < 1e-15
+
+
+def test_refinement_does_not_sort_the_rows(spark):
+    rows = spark.createDataFrame([("a", 1.0, 2.0)], "k string, x double, y double")
+    assert "SortAggregate" not in fit_ols(rows, ["x"], "y", ["k"])._jdf.queryExecution().sparkPlan().toString()
