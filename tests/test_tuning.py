@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from seriesflow.jobs import analysis, backtest, forecast
 from seriesflow.jobs.context import JobContext
 from seriesflow.operators.records import clean_pump_records
+from seriesflow.operators.regression import predict
 from seriesflow.streaming import observations as obs
 
 
@@ -89,3 +90,10 @@ def test_errors_grow_with_each_delivery(spark, folder, scratch):
     for key, row in want.iterrows():
         n, mae, worst, last = got[key]
         assert (n, last) == (row.n, row["last"].to_pydatetime()) and (mae, worst) == pytest.approx((row.mae, row.worst), abs=1e-8)
+
+
+def test_rows_of_all_settings_stay_with_their_series(spark):
+    rows = spark.createDataFrame([(1, 3, 2.0), (1, 7, 2.0), (2, 3, 2.0), (2, 14, 2.0)], "outlet_id long, width int, x double")
+    models = spark.createDataFrame([(1, 3, [1.0]), (1, 7, [2.0]), (2, 3, [3.0])], "outlet_id long, width int, coef array<double>")
+    made = predict(rows.repartition(3, "outlet_id"), models.hint("merge"), ["x"], ["outlet_id", "width"], near=["outlet_id"])
+    assert {(r.outlet_id, r.width, r.prediction) for r in made.collect()} == {(1, 3, 2.0), (1, 7, 4.0), (2, 3, 6.0)}
