@@ -12,6 +12,7 @@ from seriesflow.jobs.context import JobContext
 from seriesflow.operators.records import clean_pump_records
 from seriesflow.plans import dataset as ds
 from seriesflow.plans import training
+from seriesflow.plans.backtest import run_index
 from seriesflow.plans.replay import price_history
 from seriesflow.plans.settings import PRODUCTION
 from seriesflow.sources import store
@@ -91,3 +92,10 @@ def test_champions_follow_a_plain_loop(spark, folder):
     assert store.model_versions(spark, models, "weekly-challenger") == versions and len(versions) >= 26
     stored = store.read_model(spark, models, "weekly-challenger", versions[-1])
     assert stored.count() == 7 * stored.select("outlet_id").distinct().count() > 0
+
+
+def test_run_index_counts_the_earlier_bounds(spark):
+    bounds = [dt.date(2024, 1, d) for d in (7, 14, 14, 21)]
+    days = [None, dt.date(2024, 1, 7), dt.date(2024, 1, 8), dt.date(2024, 1, 15), dt.date(2024, 1, 22)]
+    rows = spark.createDataFrame([(d,) for d in days], "d date").select(run_index(F.col("d"), bounds)).collect()
+    assert [r[0] for r in rows] == [0, 0, 1, 3, 4]
