@@ -95,3 +95,28 @@ def test_interpolation_plan_has_one_sort_and_no_python(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan
     assert "unboundedfollowing" not in plan.lower()
+
+
+def test_spreading_rows_equals_filling_a_calendar(spark):
+    rows = [(1, jan(2), 1.0, None), (1, jan(5), None, 4.0), (1, jan(9), 8.0, 5.0), (1, jan(12), None, None), (2, jan(3), None, 2.0)]
+    df = spark.createDataFrame(rows, "k int, date date, a double, b double")
+    expected = resample.interpolate(resample.fill_calendar(df, ["k"]), ["a", "b"], ["k"]).orderBy("k", "date").collect()
+    assert resample.filled_days(df, ["a", "b"], ["k"]).orderBy("k", "date").collect() == expected
+    carried = resample.filled_days(df, ["a", "b"], ["k"], carried=2).where("k = 1").orderBy("date").collect()
+    assert [(r.date, r.a, r.b) for r in carried[-3:]] == [(jan(d), 8.0, 5.0) for d in (12, 13, 14)]
+
+
+def test_series_features_equal_lags_of_the_complete_table_with_one_calendar_wide_join(spark):
+    days = lambda n, start=1: [jan(1) + dt.timedelta(days=i) for i in range(start - 1, start - 1 + n)]
+    prices = [("a", d, float(i * i % 13)) for i, d in enumerate(days(80)) if i % 5] + [("b", d, float(i % 7)) for i, d in enumerate(days(50, 21))]
+    target = spark.createDataFrame(prices, "s string, date date, Eu95 double")
+    # The quotes begin after the first series and end long before both.
+    quotes = spark.createDataFrame([("g", "c", d, float(i % 11), 1.0, 2.0) for i, d in enumerate(days(25, 6)) if i % 6 < 4],
+                                   "grade string, currency string, date date, Oil double, Oil_USD double, EUR_USD double")
+    pairs = spark.createDataFrame([("a", "g", "c"), ("b", "g", "c")], "s string, grade string, currency string")
+    complete = ds.complete_series(target, quotes, "Eu95", ["s"], pairs)
+    features = ds.series_features(target, quotes, ["s"], PRODUCTION, pairs)
+    expected = ds.lag_features(complete, ["s"], PRODUCTION).orderBy("s", "date").collect()
+    assert len(expected) == 75 + 50 and features.orderBy("s", "date").collect() == expected
+    plan = features._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 3 and "Join LeftOuter" not in plan
