@@ -71,3 +71,10 @@ def test_stored_models_score_only_what_they_were_fitted_for(spark, folder):
     forecast.diesel_train_and_evaluate(spark, folder, model_name=f"{name}-diesel")
     with pytest.raises(ValueError, match="Diesel"):
         forecast.score_with_registered_model(spark, folder, name=f"{name}-diesel")
+
+
+def test_bad_labels_are_quarantined_once_for_all_models_of_a_catalogue(spark, folder, monkeypatch):
+    written, write = [], forecast.store.write_table
+    monkeypatch.setattr(forecast.store, "write_table", lambda df, path, *rest, **named: (written.append(path), write(df, path, *rest, **named)))
+    assert forecast.model_version_catalogue(spark, folder).count() == 3
+    assert sum("quarantine" in path for path in written) == 1
