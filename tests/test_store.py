@@ -53,3 +53,15 @@ def test_models_of_several_runs(spark, scratch):
     assert store.register_models(spark, coefs.withColumn("coef", F.lit(9.0)), scratch, "m", "run") == {"a": 1, "b": 2}
     assert store.register_model(spark, coefs.drop("run"), scratch, "m", "c") == 3
     assert sorted((r.outlet_id, r.coef) for r in store.read_model(spark, scratch, "m", 1).collect()) == [(1, 1.0), (2, 3.0)]
+
+
+def test_partitions_are_written_without_sorting(spark, scratch):
+    spark.sql(f"create table unsorted_test (id long, split string) using parquet partitioned by (split) location '{scratch}/t'")
+    plan = lambda: spark.sql("explain insert into unsorted_test select id, string(id % 2) from range(9)").head()[0]
+    try:
+        assert "Sort" in plan()
+        with store.unsorted_partitions(spark, 2):
+            assert "Sort" not in plan()
+        assert "Sort" in plan()
+    finally:
+        spark.sql("drop table unsorted_test")
