@@ -1,6 +1,7 @@
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from seriesflow.operators.metrics import cv_summary, regression_scores
 from seriesflow.operators.regression import fit_ols, predict
@@ -67,3 +68,11 @@ def test_cv_summary_orders_and_rounds(spark):
 def test_refinement_does_not_sort_the_rows(spark):
     rows = spark.createDataFrame([("a", 1.0, 2.0)], "k string, x double, y double")
     assert "SortAggregate" not in fit_ols(rows, ["x"], "y", ["k"])._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_models_are_looked_up_without_sorting_the_rows(spark):
+    rows = spark.range(6).selectExpr("id % 2 k", "double(id) x")
+    models = rows.groupBy("k").agg(F.array(F.max("x")).alias("coef"))
+    found = predict(rows, models, ["x"], ["k"])
+    assert "ShuffledHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.prediction for r in found.collect()) == [0, 5, 8, 15, 16, 25]
