@@ -14,6 +14,8 @@ from seriesflow.functions import (
     strip_whitespace,
     translate_period_label,
 )
+from seriesflow.jobs import forecast
+from seriesflow.jobs.context import JobContext
 from seriesflow.operators.records import clean_pump_records
 
 
@@ -95,3 +97,14 @@ def test_a_label_is_parsed_once(spark):
                                     "outlet_id long, Perioden string, BenzineEuro95_1 double, status string, published_at timestamp_ntz")
     plan = clean_pump_records(records)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("RLIKE") == 1
+
+
+def test_a_job_reads_its_labels_once(spark, scratch):
+    records = spark.createDataFrame([(1, 7, "2023 zondag 1 januari", 1.5), (2, 7, "2023 zondag 31 februari", 1.6), (3, 7, None, 1.7)],
+                                    "ID long, outlet_id long, Perioden string, BenzineEuro95_1 double")
+    ctx = JobContext(spark, scratch, scratch + "/out", records=records)
+    first = forecast.stored_observations(ctx)
+    assert [tuple(r) for r in first.collect()] == [(7, dt.date(2023, 1, 1), 1.5)]
+    assert forecast.stored_observations(ctx).inputFiles() == first.inputFiles()
+    aside = spark.read.parquet(scratch + "/out/quarantine/period_labels").collect()
+    assert sorted((r.ID, r.reason) for r in aside) == [(2, "unparseable"), (3, "null")]

@@ -120,3 +120,10 @@ def test_series_features_equal_lags_of_the_complete_table_with_one_calendar_wide
     assert len(expected) == 75 + 50 and features.orderBy("s", "date").collect() == expected
     plan = features._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join Inner") == 3 and "Join LeftOuter" not in plan
+
+
+def test_days_before_the_first_that_counts_shrink_to_the_last_price(spark):
+    rows = [(1, jan(1), 9.0), (1, jan(2), 5.0), (1, jan(2), 6.0), (1, jan(3), None), (1, jan(6), 2.0), (1, jan(6), 1.0), (2, jan(1), 3.0)]
+    daily = spark.createDataFrame(rows, "k int, date date, v double")
+    got = resample.recent_max(daily, "v", ["k"], F.lit(jan(4)))
+    assert sorted(map(tuple, got.collect())) == [(1, jan(2), 6.0), (1, jan(6), 2.0), (2, jan(1), 3.0)]

@@ -15,12 +15,11 @@ from seriesflow.jobs.context import JobContext
 @pytest.fixture()
 def folder(data_root, scratch):
     """A copy of the smallest tables, with the prices as a folder of deliveries."""
-    shutil.copytree(os.path.join(data_root, "sf0.001"), scratch + "/data", ignore=lambda _, names: [
-        n for n in names if n.split(".")[0] not in ("pump_prices", "outlets", "crude_quotes", "fx_rates")])
-    prices = scratch + "/data/pump_prices.parquet"
-    rows = pd.read_parquet(prices)
-    os.rename(prices, scratch + "/all.parquet")
-    os.mkdir(prices)
+    source, prices = os.path.join(data_root, "sf0.001"), scratch + "/data/pump_prices.parquet"
+    os.makedirs(prices)
+    for name in ("outlets", "crude_quotes", "fx_rates"):
+        shutil.copyfile(f"{source}/{name}.parquet", f"{scratch}/data/{name}.parquet")
+    rows = pd.read_parquet(source + "/pump_prices.parquet")
     rows[rows.published_at < "2024-06-01"].to_parquet(prices + "/may.parquet", coerce_timestamps="us")
     rows[rows.published_at >= "2024-06-01"].to_parquet(scratch + "/june.parquet", coerce_timestamps="us")
     return scratch + "/data"
@@ -36,7 +35,7 @@ def test_weekly_run_sees_deliveries_and_leaves_one_copy(spark, folder, scratch):
     later, report = runs()
     assert later == report and later != weekly
     out = JobContext(spark, folder).out_dir
-    for stored in ("datasets/*/weekly-*", "fits/weekly-*", "reports/run_id=weekly-*", "metrics/run_id=weekly-*", "models/name=*/version=*"):
+    for stored in ("datasets/*/weekly-*", "observations/*/weekly-*", "fits/weekly-*", "reports/run_id=weekly-*", "metrics/run_id=weekly-*", "models/name=*/version=*"):
         assert len(glob.glob(f"{out}/{stored}".removeprefix("file:"))) == 1, stored
 
 
