@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seriesflow.functions.dates import is_iso_date, is_us_date, quote_date, with_label_date
-from seriesflow.functions.numeric import nan_to_null
+from seriesflow.functions.dates import is_iso_date, is_us_date, quote_date
 from seriesflow.functions.text import strip_whitespace
 from seriesflow.jobs import forecast as fj
 from seriesflow.jobs.context import JobContext
@@ -204,15 +203,13 @@ def trace_statistics_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each record ends in a weekly run: the stage at which it drops out,
     or whether the model is trained or tested on its day."""
     ctx, day = _ctx(spark, data_dir), ["outlet_id", "date"]
-    price = nan_to_null("BenzineEuro95_1").alias("price")
-    records = with_label_date(ctx.pump().select("ID", "outlet_id", "Perioden", price).distinct()).drop("Perioden")
-    records = ctx.stored(records, "traced_records")
+    records = fj.stored_records(ctx, numbered=True).select("ID", *day, F.col(PRODUCTION.target).alias("price")).distinct()
     known = ctx.outlets().select("outlet_id", F.lit(True).alias("known"))
-    highest = records.where("date is not null").groupBy(*day).agg(F.max("price").alias("highest"))
-    complete = fj.complete(ctx).select(*day, F.lit(True).alias("complete"))
+    records = records.withColumn("highest", F.max("price").over(Window.partitionBy(*day)))
+    complete = fj.complete(ctx, records=fj.stored_observations(ctx)).select(*day, F.lit(True).alias("complete"))
     split = store.read_splits(spark, fj.store_dataset(ctx)).select(*day, "split")
     stage = (F.when(F.col("date").isNull(), "bad label").when(F.col("known").isNull(), "unknown outlet")
              .when(F.col("price").isNull(), "no price").when(F.col("price") < F.col("highest"), "lower price")
              .when(F.col("complete").isNull(), "incomplete day").otherwise(F.coalesce("split", F.lit("outside"))))
-    return (records.join(known, "outlet_id", "left").join(highest, day, "left").join(complete, day, "left").join(split, day, "left")
+    return (records.join(known, "outlet_id", "left").join(complete, day, "left").join(split, day, "left")
             .select("ID", *day, stage.alias("stage")))
