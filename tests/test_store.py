@@ -65,3 +65,13 @@ def test_partitions_are_written_without_sorting(spark, scratch):
         assert "Sort" in plan()
     finally:
         spark.sql("drop table unsorted_test")
+
+
+def test_a_task_reads_a_bounded_number_of_rows(spark, scratch):
+    path = os.path.join(scratch, "records")
+    store.write_table(spark.range(0, 10, 1, 1), path, rows_per_file=4)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with store.small_reads(spark, 1024):
+        rows = spark.read.parquet(path).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in rows) == 10 and max(r["count"] for r in rows) <= 4
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
