@@ -117,3 +117,13 @@ def test_profiles_of_deliveries_merge(spark):
     for a, b in zip(sorted(whole.collect(), key=key), sorted(merged.collect(), key=key)):
         assert (a.rows, a.nulls, a.nans, a.low, a.high) == (b.rows, b.nulls, b.nans, b.low, b.high)
         assert a.distinct_values == pytest.approx(b.distinct_values, rel=0.05) and same(a["mean"], b["mean"])
+
+
+def test_drift_does_not_sort_single_values(spark):
+    """All columns of a series move in its rows, not as a row per value."""
+    rows = spark.createDataFrame([(None, "old", 1.0, None), (None, "new", 2.0, 5.0), (7, "old", 1.0, float("nan")), (7, "new", 1.0, 3.0)],
+                                 "k long, s string, a double, b double")
+    drift = distribution_drift(rows, ["a", "b"], F.col("s") == "new", ["k"])
+    assert sorted(map(tuple, drift.collect()), key=str) == [
+        (7, "a", 1, 1, 0.0, 0), (7, "b", 1, 1, 1.0, 1), (None, "a", 1, 1, 1.0, 1)]
+    assert "stack(" not in drift._jdf.queryExecution().toString()
