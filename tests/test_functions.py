@@ -14,6 +14,7 @@ from seriesflow.functions import (
     strip_whitespace,
     translate_period_label,
 )
+from seriesflow.functions.dates import with_label_date
 from seriesflow.jobs import forecast
 from seriesflow.jobs.context import JobContext
 from seriesflow.operators.records import clean_pump_records
@@ -108,3 +109,9 @@ def test_a_job_reads_its_labels_once(spark, scratch):
     assert forecast.stored_observations(ctx).inputFiles() == first.inputFiles()
     aside = spark.read.parquet(scratch + "/out/quarantine/period_labels").collect()
     assert sorted((r.ID, r.reason) for r in aside) == [(2, "unparseable"), (3, "null")]
+
+
+def test_padded_and_plain_labels_name_the_same_day(spark):
+    labels = ["2023 zondag 1 januari", "  2023 zondag 1 januari\n", "2023 zondag 1 januari\n", "2023 zondag 31 februari", " ", None]
+    days = [r.date for r in with_label_date(spark.createDataFrame([(x,) for x in labels], "Perioden string").coalesce(1)).collect()]
+    assert days == [dt.date(2023, 1, 1)] * 3 + [None] * 3
